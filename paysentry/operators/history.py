@@ -1,7 +1,9 @@
 """Per-account history over prior rows: run velocity, last position, gap, baseline.
 
 Every row's history depends on the rows of its account before it, ordered by
-arrival time and then transaction id (nulls first):
+arrival time and then transaction id (nulls first)
+
+(amount and coordinates break remaining ties, so the order is total):
 
 * ``txn_velocity_1h`` - rows earlier in the current run, where a run breaks
   after a gap of more than one hour (exactly one hour continues it); a stored
@@ -36,6 +38,13 @@ from paysentry.functions.geo import haversine_km
 GAP_MICROS = 60 * 60 * 1_000_000
 MICROS_PER_MINUTE = 60_000_000.0
 HISTORY_COLUMNS = ["txn_velocity_1h", "prev_lat", "prev_lon", "minutes_since_prev", "baseline_amount"]
+# Row order within an account: arrival time, then transaction id (missing first);
+# amount and coordinates only break ties between otherwise equal deliveries.
+ORDER_KEYS = ["_t", "_tid", "amount", "latitude", "longitude"]
+
+
+def row_order() -> list[Column]:
+    return [F.col(c).asc_nulls_first() for c in ORDER_KEYS]
 
 
 def located(lat: Column, lon: Column) -> Column:
@@ -91,7 +100,7 @@ def _scan(tx: DataFrame, state: DataFrame | None, time_col: str, rows_per_slice:
     })
     rows, keys = _with_slices(rows, rows_per_slice, max_hot_accounts)
 
-    w = Window.partitionBy(*keys).orderBy(F.col("_t").asc(), F.col("_tid").asc_nulls_first())
+    w = Window.partitionBy(*keys).orderBy(*row_order())
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = w.rowsBetween(Window.unboundedPreceding, -1)
     local = rows.withColumns({
@@ -110,8 +119,7 @@ def _scan(tx: DataFrame, state: DataFrame | None, time_col: str, rows_per_slice:
         F.min("_t").alias("_first_t"),
         F.max("_t").alias("_last_t"),
         F.max("_start_rn").alias("_last_start"),
-        F.max_by("_loc", F.when(F.col("_loc").isNotNull(),
-                                F.struct("_t", F.coalesce(F.col("_tid"), F.lit(""))))).alias("_slice_loc"),
+        F.max_by("_loc", F.when(F.col("_loc").isNotNull(), F.struct(*ORDER_KEYS))).alias("_slice_loc"),
     ).withColumns({
         "_tail": F.col("_n") - F.col("_last_start") + 1,
         "_has_break": F.col("_last_start") > 1,

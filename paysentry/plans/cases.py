@@ -102,3 +102,72 @@ def processing_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.filter(F.col("value") > 0)
 
 
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the jobs above.
+
+CURRENT_CASES_SQL = """
+WITH valid AS (
+  SELECT u.* FROM case_updates u
+  WHERE u.status IN ('OPEN', 'INVESTIGATING', 'CLOSED_FRAUD', 'CLOSED_FALSE_POSITIVE')
+    AND u.case_id IN (SELECT case_id FROM cases)),
+last_status AS (SELECT case_id, arg_max(status, (updated_at, update_seq)) AS status, max(updated_at) AS updated_at
+                FROM valid GROUP BY case_id),
+last_notes AS (SELECT case_id, arg_max(analyst_notes, (updated_at, update_seq)) AS analyst_notes
+               FROM valid WHERE analyst_notes IS NOT NULL GROUP BY case_id)
+SELECT c.case_id, c.transaction_id, c.account_id, c.amount, c.score, c.decision,
+       coalesce(s.status, c.status) AS status, c.risk_level, c.rules_triggered,
+       CASE WHEN n.case_id IS NOT NULL THEN n.analyst_notes ELSE c.analyst_notes END AS analyst_notes,
+       c.created_at, coalesce(s.updated_at, c.updated_at) AS updated_at
+FROM cases c LEFT JOIN last_status s USING (case_id) LEFT JOIN last_notes n USING (case_id)
+"""
+
+APPLY_CASE_UPDATES_SQL = CURRENT_CASES_SQL
+
+VALIDATE_CASE_UPDATES_SQL = """
+SELECT u.case_id, u.status, u.analyst_notes, u.updated_at, u.update_seq,
+       CASE WHEN u.status IS NULL OR u.status NOT IN ('OPEN', 'INVESTIGATING', 'CLOSED_FRAUD', 'CLOSED_FALSE_POSITIVE')
+            THEN 'BAD_STATUS'
+            WHEN u.case_id NOT IN (SELECT case_id FROM cases) THEN 'UNKNOWN_CASE' END AS reason
+FROM case_updates u
+"""
+
+ANALYST_QUEUE_SQL = f"""
+WITH cur AS ({CURRENT_CASES_SQL})
+SELECT CAST(row_number() OVER (ORDER BY created_at DESC, case_id) AS INTEGER) AS position, case_id, transaction_id,
+       account_id, amount, score, decision, risk_level, analyst_notes, created_at
+FROM cur WHERE status = 'OPEN' ORDER BY created_at DESC, case_id LIMIT 10
+"""
+
+LIST_CASES_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY created_at DESC, case_id) AS INTEGER) AS position, case_id, transaction_id,
+       account_id, amount, score, decision, status, risk_level, created_at
+FROM cases WHERE risk_level = 'HIGH' ORDER BY created_at DESC, case_id LIMIT 20
+"""
+
+GET_CASE_SQL = """
+SELECT * FROM cases WHERE case_id IN (SELECT DISTINCT case_id FROM case_updates)
+"""
+
+CASE_STATS_SQL = """
+SELECT count(*) AS total, count(*) FILTER (WHERE status = 'OPEN') AS open,
+       count(*) FILTER (WHERE status = 'INVESTIGATING') AS investigating,
+       count(*) FILTER (WHERE status = 'CLOSED_FRAUD') AS closed_fraud,
+       count(*) FILTER (WHERE status = 'CLOSED_FALSE_POSITIVE') AS closed_false_positive,
+       count(*) FILTER (WHERE decision = 'BLOCK') AS blocks, count(*) FILTER (WHERE decision = 'REVIEW') AS reviews,
+       CASE WHEN count(score) > 0 THEN floor((2 * sum(CAST(round(score * 10000) AS HUGEINT)) + count(score))
+                                             / (2 * count(score))) / 10000.0 END AS avg_score
+FROM cases
+"""
+
+VERDICT_AUC_SQL = f"""
+WITH cur AS ({CURRENT_CASES_SQL}),
+l AS (SELECT score, CASE WHEN status = 'CLOSED_FRAUD' THEN 1 ELSE 0 END AS label FROM cur
+      WHERE status IN ('CLOSED_FRAUD', 'CLOSED_FALSE_POSITIVE')),
+p AS (SELECT score FROM l WHERE label = 1), n AS (SELECT score FROM l WHERE label = 0),
+pairs AS (SELECT sum(CASE WHEN p.score > n.score THEN 1.0 WHEN p.score = n.score THEN 0.5 ELSE 0.0 END) AS wins
+          FROM p, n)
+SELECT (SELECT count(*) FROM p) AS positives, (SELECT count(*) FROM n) AS negatives,
+       CASE WHEN (SELECT count(*) FROM p) > 0 AND (SELECT count(*) FROM n) > 0
+            THEN (SELECT wins FROM pairs) / ((SELECT count(*) FROM p) * (SELECT count(*) FROM n)) END AS roc_auc
+"""

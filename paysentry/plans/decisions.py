@@ -109,3 +109,125 @@ def publish_scored_events(spark: SparkSession, tables_dir: str, out_dir: str | N
     messages = written(encode_messages(scored, ["partition", "offset"]), f"{out}/messages")
     write_messages(messages.select("value"), f"{out}/scored_topic")
     return messages
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the jobs above.
+# Rounded figures are computed in integer units, half away from zero.
+
+FRAUD_STATS_SQL = """
+WITH m AS (SELECT max(created_at) AS as_of FROM decisions),
+s AS (
+  SELECT count(*) AS n,
+         count(*) FILTER (WHERE decision = 'APPROVE') AS a,
+         count(*) FILTER (WHERE decision = 'REVIEW') AS r,
+         count(*) FILTER (WHERE decision = 'BLOCK') AS b,
+         sum(CAST(round(score * 10000) AS HUGEINT)) AS score_units,
+         count(score) AS n_score,
+         sum(CAST(round(processing_time_ms * 1000) AS HUGEINT)) AS ms_units,
+         count(processing_time_ms) AS n_ms,
+         count(*) FILTER (WHERE created_at > (SELECT as_of FROM m) - INTERVAL 1 HOUR) AS last_hour
+  FROM decisions)
+SELECT n AS total_transactions, a AS total_approved, r AS total_review, b AS total_blocked,
+       CASE WHEN n_score > 0 THEN floor((2 * score_units + n_score) / (2 * n_score)) / 10000.0 END AS avg_score,
+       CASE WHEN n_ms > 0 THEN floor((2 * ms_units + 10 * n_ms) / (20 * n_ms)) / 100.0 END AS avg_processing_ms,
+       CASE WHEN n > 0 THEN floor((20000 * b + n) / (2 * n)) / 100.0 END AS block_rate_pct,
+       last_hour AS txn_last_hour
+FROM s
+"""
+
+RULE_COUNTS_SQL = """
+SELECT rule, count(*) AS hits FROM (SELECT unnest(rules_triggered) AS rule FROM decisions) GROUP BY rule
+"""
+
+TOP_RULES_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY hits DESC, rule) AS INTEGER) AS position, rule, hits
+FROM (SELECT rule, count(*) AS hits FROM (SELECT unnest(rules_triggered) AS rule FROM decisions) GROUP BY rule)
+ORDER BY hits DESC, rule LIMIT 7
+"""
+
+DECISION_MIX_SQL = """
+WITH c AS (SELECT count(*) FILTER (WHERE decision = 'APPROVE') AS a, count(*) FILTER (WHERE decision = 'REVIEW') AS r,
+                  count(*) FILTER (WHERE decision = 'BLOCK') AS b, count(*) AS n FROM decisions),
+rows AS (SELECT 'APPROVE' AS decision, a AS cnt, n FROM c UNION ALL SELECT 'REVIEW', r, n FROM c
+         UNION ALL SELECT 'BLOCK', b, n FROM c UNION ALL SELECT 'ALL', n, n FROM c)
+SELECT decision, cnt AS count,
+       CAST(CASE WHEN n = 0 THEN 0 ELSE floor((200 * cnt + n) / (2 * n)) END AS INTEGER) AS share_pct
+FROM rows
+"""
+
+SCORE_HISTOGRAM_SQL = """
+WITH b AS (SELECT unnest([0.0, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 1.0]) AS le)
+SELECT le, (SELECT count(*) FROM decisions WHERE score <= CAST(le AS DECIMAL(5,4))) AS cumulative_count,
+       (SELECT coalesce(sum(CAST(score AS DOUBLE)), 0) FROM decisions) AS score_sum FROM b
+UNION ALL
+SELECT 'Infinity'::DOUBLE, (SELECT count(*) FROM decisions), (SELECT coalesce(sum(CAST(score AS DOUBLE)), 0) FROM decisions)
+"""
+
+LATENCY_HISTOGRAM_SQL = """
+WITH b AS (SELECT unnest([5.0, 10.0, 20.0, 30.0, 50.0, 75.0, 100.0, 200.0, 500.0, 'Infinity'::DOUBLE]) AS le_ms)
+SELECT le_ms, (SELECT count(*) FROM decisions WHERE processing_time_ms <= le_ms) AS cumulative_count,
+       (SELECT coalesce(sum(CAST(processing_time_ms AS DOUBLE)), 0) FROM decisions) AS latency_sum_ms FROM b
+"""
+
+HISTOGRAM_QUANTILE_SQL = """
+WITH b AS (SELECT le, (SELECT count(*) FROM decisions WHERE processing_time_ms <= le) AS k
+           FROM (SELECT unnest([5.0, 10.0, 20.0, 30.0, 50.0, 75.0, 100.0, 200.0, 500.0]) AS le)),
+n AS (SELECT count(processing_time_ms) AS total FROM decisions),
+q AS (SELECT unnest([0.5, 0.95, 0.99]) AS quantile),
+lagged AS (SELECT le, k, coalesce(lag(le) OVER (ORDER BY le), 0) AS l, coalesce(lag(k) OVER (ORDER BY le), 0) AS c FROM b),
+hit AS (SELECT q.quantile, min(le) AS le FROM q, lagged, n WHERE k >= q.quantile * n.total GROUP BY q.quantile)
+SELECT q.quantile,
+       CASE WHEN n.total = 0 THEN NULL
+            WHEN hit.le IS NULL THEN 500.0
+            ELSE lagged.l + (lagged.le - lagged.l) * (q.quantile * n.total - lagged.c) / (lagged.k - lagged.c) END AS value_ms
+FROM q CROSS JOIN n LEFT JOIN hit ON hit.quantile = q.quantile LEFT JOIN lagged ON lagged.le = hit.le
+"""
+
+RECENT_DECISIONS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY created_at DESC, transaction_id DESC) AS INTEGER) AS position,
+       transaction_id, account_id, amount, channel, score, decision, risk_level, rules_triggered, top_risk_factors,
+       processing_time_ms, created_at
+FROM decisions ORDER BY created_at DESC, transaction_id DESC LIMIT 20
+"""
+
+RECENT_STATS_SQL = """
+WITH r AS (SELECT * FROM decisions ORDER BY created_at DESC, transaction_id DESC LIMIT 1000),
+s AS (SELECT count(*) AS n, count(*) FILTER (WHERE decision = 'APPROVE') AS a, count(*) FILTER (WHERE decision = 'REVIEW') AS rv,
+             count(*) FILTER (WHERE decision = 'BLOCK') AS b, sum(CAST(round(score * 10000) AS HUGEINT)) AS su,
+             sum(CAST(round(processing_time_ms * 1000) AS HUGEINT)) AS mu, count(processing_time_ms) AS nm FROM r)
+SELECT n AS total, a AS approve, rv AS review, b AS block,
+       CASE WHEN n > 0 THEN floor((20000 * b + n) / (2 * n)) / 100.0 END AS block_rate_pct,
+       CASE WHEN n > 0 THEN floor((2 * su + n) / (2 * n)) / 10000.0 ELSE 0.0 END AS avg_score,
+       CASE WHEN n = 0 THEN 0.0 WHEN nm > 0 THEN floor((2 * mu + 10 * nm) / (20 * nm)) / 100.0 END AS avg_latency_ms
+FROM s
+"""
+
+DECISION_RATE_SQL = """
+WITH p AS (SELECT CAST(floor(epoch_us(created_at) / 15000000) AS BIGINT) AS pane, decision FROM decisions
+           WHERE created_at IS NOT NULL),
+w AS (SELECT pane - k AS ws, decision FROM p, (SELECT unnest(range(0, 4)) AS k))
+SELECT make_timestamptz(ws * 15000000) AS window_start, make_timestamptz(ws * 15000000 + 60000000) AS window_end,
+       decision, count(*) AS count, count(*) / 60.0 AS rate_per_second
+FROM w GROUP BY ws, decision
+"""
+
+BLOCK_RATE_SQL = """
+WITH p AS (SELECT CAST(floor(epoch_us(created_at) / 15000000) AS BIGINT) AS pane, decision FROM decisions
+           WHERE created_at IS NOT NULL),
+w AS (SELECT pane - k AS ws, decision FROM p, (SELECT unnest(range(0, 20)) AS k))
+SELECT make_timestamptz(ws * 15000000) AS window_start, make_timestamptz(ws * 15000000 + 300000000) AS window_end,
+       count(*) AS total, count(*) FILTER (WHERE decision = 'BLOCK') AS blocked,
+       100.0 * count(*) FILTER (WHERE decision = 'BLOCK') / count(*) AS block_rate_pct
+FROM w GROUP BY ws
+"""
+
+DECISION_TIMELINE_SQL = """
+WITH last AS (SELECT CAST(floor(epoch_us(max(created_at)) / 2000000) AS BIGINT) AS i FROM decisions),
+grid AS (SELECT last.i - k AS i FROM last, (SELECT unnest(range(0, 60)) AS k) WHERE last.i IS NOT NULL),
+c AS (SELECT CAST(floor(epoch_us(created_at) / 2000000) AS BIGINT) AS i,
+             count(*) FILTER (WHERE decision = 'APPROVE') AS approve, count(*) FILTER (WHERE decision = 'REVIEW') AS review,
+             count(*) FILTER (WHERE decision = 'BLOCK') AS block FROM decisions GROUP BY 1)
+SELECT make_timestamptz(grid.i * 2000000) AS window_start, coalesce(approve, 0) AS approve,
+       coalesce(review, 0) AS review, coalesce(block, 0) AS block
+FROM grid LEFT JOIN c USING (i)
+"""

@@ -124,3 +124,76 @@ def account_state_incremental(spark: SparkSession, tables_dir: str, out_dir: str
     return days.select(F.col("day").cast("date").alias("day"), "account_id", "txn_velocity_1h", "last_lat",
                        "last_lon", "last_txn_ts", "avg_amount_30d")
 
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the jobs above:
+# the history as a plain window over each account's rows, seeded by the state.
+
+ACCOUNT_HISTORY_SQL = """
+WITH r AS (
+  SELECT p.transaction_id, p.account_id, p.received_at, p.amount, p.latitude, p.longitude,
+         s.txn_velocity_1h AS st_v, s.last_txn_ts AS st_t, s.last_lat AS st_lat, s.last_lon AS st_lon,
+         s.avg_amount_30d AS st_avg,
+         row_number() OVER w AS rn,
+         lag(p.received_at) OVER w AS prev_local
+  FROM payments p LEFT JOIN account_state s USING (account_id)
+  WHERE p.account_id IS NOT NULL AND p.amount IS NOT NULL AND NOT isnan(p.amount)
+  WINDOW w AS (PARTITION BY p.account_id ORDER BY p.received_at, p.transaction_id NULLS FIRST, p.amount,
+                                                  p.latitude NULLS FIRST, p.longitude NULLS FIRST)),
+g AS (
+  SELECT *, CASE WHEN rn = 1 THEN st_t ELSE prev_local END AS prev_t FROM r),
+b AS (
+  SELECT *, CASE WHEN prev_t IS NULL OR received_at - prev_t > INTERVAL 1 HOUR THEN 1 ELSE 0 END AS brk FROM g),
+runs AS (
+  SELECT *, sum(brk) OVER (PARTITION BY account_id ORDER BY rn ROWS UNBOUNDED PRECEDING) AS run_id FROM b),
+v AS (
+  SELECT *, row_number() OVER (PARTITION BY account_id, run_id ORDER BY rn) - 1 AS idx,
+         last(CASE WHEN latitude IS NOT NULL AND latitude <> 0 AND longitude IS NOT NULL THEN latitude END IGNORE NULLS)
+           OVER (PARTITION BY account_id ORDER BY rn ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS own_lat,
+         last(CASE WHEN latitude IS NOT NULL AND latitude <> 0 AND longitude IS NOT NULL THEN longitude END IGNORE NULLS)
+           OVER (PARTITION BY account_id ORDER BY rn ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS own_lon
+  FROM runs)
+SELECT transaction_id, account_id, received_at,
+       CAST(idx + CASE WHEN run_id = 0 THEN coalesce(st_v, 0) ELSE 0 END AS INTEGER) AS txn_velocity_1h,
+       CASE WHEN own_lat IS NOT NULL THEN own_lat WHEN st_lat IS NOT NULL AND st_lon IS NOT NULL THEN st_lat END AS prev_lat,
+       CASE WHEN own_lat IS NOT NULL THEN own_lon WHEN st_lat IS NOT NULL AND st_lon IS NOT NULL THEN st_lon END AS prev_lon,
+       (epoch_us(received_at) - epoch_us(prev_t)) / 60000000.0 AS minutes_since_prev,
+       CASE WHEN st_avg IS NOT NULL AND st_avg <> 0 THEN st_avg ELSE amount END AS baseline_amount
+FROM v
+"""
+
+ATTACH_BASELINE_SQL = """
+SELECT p.transaction_id, p.account_id, p.received_at, p.amount,
+       CASE WHEN s.avg_amount_30d IS NOT NULL AND s.avg_amount_30d <> 0 THEN s.avg_amount_30d ELSE p.amount END
+         AS baseline_amount
+FROM payments p LEFT JOIN account_state s USING (account_id)
+WHERE p.account_id IS NOT NULL AND p.amount IS NOT NULL AND NOT isnan(p.amount)
+"""
+
+AMOUNT_ZSCORE_SQL = f"""
+SELECT transaction_id, account_id, received_at,
+       least(greatest((amount - baseline_amount) / greatest(0.3 * baseline_amount, 1.0), -5.0), 10.0) AS amount_zscore
+FROM ({ATTACH_BASELINE_SQL})
+"""
+
+SESSION_VELOCITY_SQL = """
+WITH r AS (
+  SELECT transaction_id, account_id, received_at,
+         row_number() OVER w AS rn, lag(received_at) OVER w AS prev_t
+  FROM payments WHERE account_id IS NOT NULL AND amount IS NOT NULL AND NOT isnan(amount)
+  WINDOW w AS (PARTITION BY account_id ORDER BY received_at, transaction_id NULLS FIRST, amount,
+                                                latitude NULLS FIRST, longitude NULLS FIRST)),
+b AS (SELECT *, sum(CASE WHEN prev_t IS NULL OR received_at - prev_t > INTERVAL 1 HOUR THEN 1 ELSE 0 END)
+                  OVER (PARTITION BY account_id ORDER BY rn ROWS UNBOUNDED PRECEDING) AS run_id FROM r)
+SELECT transaction_id, account_id, received_at,
+       CAST(row_number() OVER (PARTITION BY account_id, run_id ORDER BY rn) - 1 AS INTEGER) AS txn_velocity_1h
+FROM b
+"""
+
+TIME_SINCE_PREVIOUS_SQL = """
+SELECT transaction_id, account_id, received_at,
+       (epoch_us(received_at) - epoch_us(lag(received_at) OVER (PARTITION BY account_id
+          ORDER BY received_at, transaction_id NULLS FIRST, amount, latitude NULLS FIRST, longitude NULLS FIRST)))
+          / 60000000.0 AS minutes_since_prev
+FROM payments WHERE account_id IS NOT NULL AND amount IS NOT NULL AND NOT isnan(amount)
+"""

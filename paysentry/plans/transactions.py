@@ -95,3 +95,64 @@ def rule_night_transaction(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rule_round_amount(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scorable_payments(spark, tables_dir).filter(rules.round_amount()).select(*KEY_COLS, "amount")
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the jobs above.
+
+MERCHANT_RISK_LEVEL_SQL = """
+SELECT transaction_id, account_id, received_at, merchant_mcc,
+       CASE WHEN coalesce(merchant_mcc, '5999') IN ('7995', '6051', '5933', '6012') THEN 'HIGH'
+            WHEN coalesce(merchant_mcc, '5999') IN ('6011', '7299', '5999') THEN 'MEDIUM' ELSE 'LOW' END
+         AS merchant_risk_level
+FROM payments
+"""
+
+COUNTRY_RISK_LEVEL_SQL = """
+SELECT transaction_id, account_id, received_at, country_destination,
+       CASE WHEN upper(coalesce(country_destination, 'ES')) IN ('ES','FR','DE','GB','IT','PT','NL','BE','US','JP','AU','CA')
+            THEN 'LOW'
+            WHEN upper(coalesce(country_destination, 'ES')) IN ('RU','CN','IR','KP','SY','VE','CU') THEN 'HIGH'
+            ELSE 'MEDIUM' END AS country_risk_level
+FROM payments
+"""
+
+COUNTRY_RISK_FEATURE_SQL = """
+SELECT transaction_id, account_id, received_at, country_destination,
+       CAST(CASE WHEN upper(coalesce(country_destination, 'ES')) IN ('ES','FR','DE','GB','IT','PT','US','JP','AU','CA') THEN 0
+            WHEN upper(coalesce(country_destination, 'ES')) IN ('RU','CN','IR','KP','SY','VE') THEN 2
+            ELSE 1 END AS INTEGER) AS country_risk
+FROM payments
+"""
+
+MCC_RISK_FEATURE_SQL = """
+SELECT transaction_id, account_id, received_at, merchant_mcc,
+       CAST(CASE coalesce(merchant_mcc, '5999') WHEN '7995' THEN 3 WHEN '5933' THEN 2 WHEN '6011' THEN 1 ELSE 0 END
+            AS INTEGER) AS merchant_mcc_risk
+FROM payments
+"""
+
+_SCORABLE = "account_id IS NOT NULL AND amount IS NOT NULL AND NOT isnan(amount)"
+
+RULE_SANCTIONED_COUNTRY_SQL = f"""
+SELECT transaction_id, account_id, received_at, country_destination FROM payments
+WHERE {_SCORABLE} AND upper(coalesce(country_destination, 'ES')) IN ('IR', 'KP', 'SY', 'CU', 'MM', 'BY')
+"""
+
+RULE_AMOUNT_LIMIT_SQL = f"""
+SELECT transaction_id, account_id, received_at, amount FROM payments WHERE {_SCORABLE} AND amount > 50000
+"""
+
+RULE_NEW_MERCHANT_HIGH_AMOUNT_SQL = f"""
+SELECT transaction_id, account_id, received_at, amount FROM payments
+WHERE {_SCORABLE} AND coalesce(new_merchant_flag, false) AND amount > 2000
+"""
+
+RULE_HIGH_RISK_MCC_SQL = f"""
+SELECT transaction_id, account_id, received_at, merchant_mcc, amount FROM payments
+WHERE {_SCORABLE} AND coalesce(merchant_mcc, '5999') IN ('7995', '5933', '5912') AND amount > 500
+"""
+
+RULE_ROUND_AMOUNT_SQL = f"""
+SELECT transaction_id, account_id, received_at, amount FROM payments
+WHERE {_SCORABLE} AND amount IN (500, 1000, 2000, 5000, 10000, 20000, 50000)
+"""
