@@ -197,3 +197,26 @@ SELECT transaction_id, account_id, received_at,
           / 60000000.0 AS minutes_since_prev
 FROM payments WHERE account_id IS NOT NULL AND amount IS NOT NULL AND NOT isnan(amount)
 """
+
+LAST_POSITION_SQL = """
+SELECT transaction_id, account_id, received_at,
+       last(CASE WHEN latitude IS NOT NULL AND latitude <> 0 AND longitude IS NOT NULL THEN latitude END IGNORE NULLS)
+         OVER w AS prev_lat,
+       last(CASE WHEN latitude IS NOT NULL AND latitude <> 0 AND longitude IS NOT NULL THEN longitude END IGNORE NULLS)
+         OVER w AS prev_lon
+FROM payments WHERE account_id IS NOT NULL AND amount IS NOT NULL AND NOT isnan(amount)
+WINDOW w AS (PARTITION BY account_id ORDER BY received_at, transaction_id NULLS FIRST, amount, latitude NULLS FIRST,
+             longitude NULLS FIRST ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+"""
+
+TRAVEL_DISTANCE_SQL = f"""
+WITH p AS ({LAST_POSITION_SQL.replace("SELECT transaction_id, account_id, received_at,",
+                                       "SELECT transaction_id, account_id, received_at, latitude, longitude,", 1)}),
+a AS (SELECT *, pow(sin(radians(latitude - prev_lat) / 2), 2)
+                + cos(radians(prev_lat)) * cos(radians(latitude)) * pow(sin(radians(longitude - prev_lon) / 2), 2) AS h
+      FROM p)
+SELECT transaction_id, account_id, received_at,
+       CASE WHEN h IS NOT NULL THEN 12742.0 * atan2(sqrt(least(greatest(h, 0), 1)), sqrt(1 - least(greatest(h, 0), 1)))
+       END AS distance_km
+FROM a
+"""

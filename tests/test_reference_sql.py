@@ -39,6 +39,8 @@ CASES = [
     (history.amount_zscore, history.AMOUNT_ZSCORE_SQL),
     (history.session_velocity, history.SESSION_VELOCITY_SQL),
     (history.time_since_previous, history.TIME_SINCE_PREVIOUS_SQL),
+    (history.last_position, history.LAST_POSITION_SQL),
+    (history.travel_distance, history.TRAVEL_DISTANCE_SQL),
 ]
 
 
