@@ -89,17 +89,25 @@ def _state_columns(state: DataFrame | None) -> DataFrame | None:
     )
 
 
-def _scan(tx: DataFrame, state: DataFrame | None, time_col: str, rows_per_slice: int,
-          max_hot_accounts: int) -> tuple[DataFrame, DataFrame, list[str]]:
-    """(rows with in-slice history, per-slice carries, partition keys)."""
-    rows = tx.withColumns({
+def _prepare(tx: DataFrame, time_col: str) -> DataFrame:
+    return tx.withColumns({
         "_t": F.unix_micros(F.col(time_col)),
         "_tid": F.col("transaction_id"),
         "_loc": F.when(located(F.col("latitude"), F.col("longitude")),
                        F.struct(F.col("latitude").alias("lat"), F.col("longitude").alias("lon"))),
     })
-    rows, keys = _with_slices(rows, rows_per_slice, max_hot_accounts)
 
+
+def _scan(tx: DataFrame, state: DataFrame | None, time_col: str, rows_per_slice: int,
+          max_hot_accounts: int) -> tuple[DataFrame, DataFrame, list[str]]:
+    """(rows with in-slice history, per-slice carries, partition keys)."""
+    rows, keys = _with_slices(_prepare(tx, time_col), rows_per_slice, max_hot_accounts)
+    local, carry = _sliced(rows, state, keys)
+    return local, carry, keys
+
+
+def _sliced(rows: DataFrame, state: DataFrame | None, keys: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Window per (account, slice), reduce slices to summaries, carry across slices."""
     w = Window.partitionBy(*keys).orderBy(*row_order())
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = w.rowsBetween(Window.unboundedPreceding, -1)
@@ -166,7 +174,41 @@ def _scan(tx: DataFrame, state: DataFrame | None, time_col: str, rows_per_slice:
         "_carry_loc": F.coalesce(F.col("_loc_before"), F.col("_st_loc")),
         "_end_loc": F.coalesce(F.col("_loc_through"), F.col("_st_loc")),
     })
-    return local, carry, keys
+    return local, carry
+
+
+def _direct(rows: DataFrame, state: DataFrame | None) -> DataFrame:
+    """History when every account fits one task: one exchange on account_id.
+
+    The stored state is joined to the rows first; the window then reuses the
+    join's partitioning, so the rows are shuffled once.
+    """
+    st = _state_columns(state)
+    if st is not None:
+        rows = rows.join(st.drop("_st_v_raw", "_st_lat", "_st_lon", "_st_ts"), "account_id", "left")
+    else:
+        rows = rows.withColumns({
+            "_st_t": F.lit(None).cast("long"), "_st_v": F.lit(0).cast("long"),
+            "_st_loc": F.lit(None).cast("struct<lat:double,lon:double>"), "_st_avg": F.lit(None).cast("double")})
+    w = Window.partitionBy("account_id").orderBy(*row_order())
+    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = rows.withColumns({
+        "_rn": F.row_number().over(w),
+        "_prev_t_local": F.lag("_t").over(w),
+        "_prev_loc_local": F.last("_loc", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1)),
+        "_first_t": F.first("_t").over(running),
+    })
+    local = local.withColumn(
+        "_start_rn",
+        F.max(F.when((F.col("_rn") == 1) | ((F.col("_t") - F.col("_prev_t_local")) > GAP_MICROS), F.col("_rn")))
+        .over(running))
+    connect = F.coalesce(F.col("_st_t").isNotNull() & ((F.col("_first_t") - F.col("_st_t")) <= GAP_MICROS),
+                         F.lit(False))
+    return local.withColumns({
+        "_carry": F.when(connect, F.col("_st_v")).otherwise(F.lit(0)),
+        "_carry_loc": F.col("_st_loc"),
+        "_prev_last": F.col("_st_t"),
+    })
 
 
 def account_history(tx: DataFrame, state: DataFrame | None = None, *, time_col: str = "received_at",
@@ -177,9 +219,14 @@ def account_history(tx: DataFrame, state: DataFrame | None = None, *, time_col:
     ``time_col``; ``state`` is an optional account-state table (account_id,
     txn_velocity_1h, last_lat, last_lon, last_txn_ts, avg_amount_30d).
     """
-    local, carry, keys = _scan(tx, state, time_col, rows_per_slice, max_hot_accounts)
-    carry_cols = carry.select(*keys, "_carry", "_carry_loc", "_prev_last", "_st_avg")
-    out = local.join(carry_cols, keys, "inner")
+    rows = _prepare(tx, time_col)
+    sliced, keys = _with_slices(rows, rows_per_slice, max_hot_accounts)
+    if keys == ["account_id"]:
+        out = _direct(rows, state)
+    else:
+        local, carry = _sliced(sliced, state, keys)
+        carry_cols = carry.select(*keys, "_carry", "_carry_loc", "_prev_last", "_st_avg")
+        out = local.join(carry_cols, keys, "inner")
     prev_t = F.when(F.col("_rn") == 1, F.col("_prev_last")).otherwise(F.col("_prev_t_local"))
     prev_loc = F.coalesce(F.col("_prev_loc_local"), F.col("_carry_loc"))
     idx = F.col("_rn") - F.col("_start_rn")
