@@ -84,6 +84,24 @@ def recent_decisions(spark: SparkSession, tables_dir: str, n: int = 20) -> DataF
         "rules_triggered", "top_risk_factors", "processing_time_ms", "created_at")
 
 
+def account_risk_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per account: decisions of each kind, block share, mean and top score, first and last decision.
+
+    The analyst's account view; one partial/final aggregate on account_id.
+    """
+    d = _decisions(spark, tables_dir)
+    agg = d.groupBy("account_id").agg(
+        F.count(F.lit(1)).alias("decisions"),
+        *[F.count_if(F.col("decision") == k).alias(k.lower()) for k in metrics.DECISIONS],
+        F.avg("score").alias("_avg"), F.max("score").alias("max_score"),
+        F.min("created_at").alias("first_decision_at"), F.max("created_at").alias("last_decision_at"))
+    return agg.select(
+        "account_id", "decisions", "approve", "review", "block",
+        metrics.pct(F.col("block"), F.col("decisions"), 2).cast("double").alias("block_share_pct"),
+        F.round("_avg", 4).cast("double").alias("avg_score"), F.col("max_score").cast("double").alias("max_score"),
+        "first_decision_at", "last_decision_at")
+
+
 def persist_decisions(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append newly scored records to a decision table idempotently.
 
@@ -135,6 +153,15 @@ SELECT n AS total_transactions, a AS total_approved, r AS total_review, b AS tot
 FROM s
 """
 
+ACCOUNT_RISK_PROFILE_SQL = """
+SELECT account_id, count(*) AS decisions, count(*) FILTER (WHERE decision = 'APPROVE') AS approve,
+       count(*) FILTER (WHERE decision = 'REVIEW') AS review, count(*) FILTER (WHERE decision = 'BLOCK') AS block,
+       floor((20000 * count(*) FILTER (WHERE decision = 'BLOCK') + count(*)) / (2 * count(*))) / 100.0 AS block_share_pct,
+       floor((2 * sum(CAST(round(score * 10000) AS HUGEINT)) + count(score)) / (2 * count(score))) / 10000.0 AS avg_score,
+       CAST(max(score) AS DOUBLE) AS max_score, min(created_at) AS first_decision_at, max(created_at) AS last_decision_at
+FROM decisions GROUP BY account_id
+"""
+
 RULE_COUNTS_SQL = """
 SELECT rule, count(*) AS hits FROM (SELECT unnest(rules_triggered) AS rule FROM decisions) GROUP BY rule
 """

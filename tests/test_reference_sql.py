@@ -8,6 +8,7 @@ from tests.compare import assert_same, duck
 CASES = [
     (decisions.fraud_stats, decisions.FRAUD_STATS_SQL),
     (decisions.rule_counts, decisions.RULE_COUNTS_SQL),
+    (decisions.account_risk_profile, decisions.ACCOUNT_RISK_PROFILE_SQL),
     (decisions.top_rules, decisions.TOP_RULES_SQL),
     (decisions.decision_mix, decisions.DECISION_MIX_SQL),
     (decisions.score_histogram, decisions.SCORE_HISTOGRAM_SQL),
