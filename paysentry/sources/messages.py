@@ -22,8 +22,8 @@ FLAG_FIELDS = ["new_merchant_flag"]
 # Fields whose explicit JSON null is allowed.
 NULLABLE = {"device_id", "latitude", "longitude", "timestamp"}
 # Text spellings accepted for a boolean flag, any case.
-TRUE_WORDS = ["yes", "y", "on", "true", "t", "1"]
-FALSE_WORDS = ["no", "n", "off", "false", "f", "0"]
+TRUE_WORDS = ["yes", "y", "on", "true", "t"]
+FALSE_WORDS = ["no", "n", "off", "false", "f"]
 FIELD_ORDER = ["transaction_id", "account_id", "amount", "currency", "merchant_id", "merchant_mcc", "channel",
                "country_origin", "country_destination", "device_id", "device_age_days", "new_merchant_flag",
                "latitude", "longitude", "timestamp"]

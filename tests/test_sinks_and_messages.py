@@ -94,6 +94,8 @@ MESSAGES = [
     ('{"account_id":"A1","amount":10,"currency":null}', False, "BAD_FIELD:currency"),
     ('{"account_id":"A1","amount":10,"new_merchant_flag":1,"device_age_days":"7"}', True, None),
     ('{"account_id":"A1","amount":10,"new_merchant_flag":"maybe"}', False, "BAD_FIELD:new_merchant_flag"),
+    ('{"account_id":"A1","amount":10,"new_merchant_flag":"OFF"}', True, None),
+    ('{"account_id":"A1","amount":10,"new_merchant_flag":2}', False, "BAD_FIELD:new_merchant_flag"),
     ('{"amount":10}', False, "MISSING_ACCOUNT"),
     ('{"account_id":7,"amount":10}', False, "BAD_FIELD:account_id"),
     ('{"account_id":"A1","amount":"NaN"}', False, "BAD_FIELD:amount"),
