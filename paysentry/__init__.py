@@ -15,4 +15,25 @@ Layout:
   streaming/  Structured Streaming versions of the continuous jobs
 """
 
+import sys
+
 __all__ = ["schemas", "session"]
+
+
+def _ship_code_with_functions() -> None:
+    """Pickle this package's functions by value, so Python workers need no install of it.
+
+    The pandas operators (tree explanations, stream history) run in Python
+    workers; shipping their code with the function keeps executors free of a
+    separate deployment step.
+    """
+    try:
+        from pyspark import cloudpickle
+    except ImportError:
+        return
+    register = getattr(cloudpickle, "register_pickle_by_value", None)
+    if register is not None:
+        register(sys.modules[__name__])
+
+
+_ship_code_with_functions()
