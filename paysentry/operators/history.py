@@ -52,8 +52,19 @@ def located(lat: Column, lon: Column) -> Column:
     return lat.isNotNull() & (lat != 0) & lon.isNotNull()
 
 
-def _with_slices(rows: DataFrame, rows_per_slice: int, max_hot_accounts: int) -> tuple[DataFrame, list[str]]:
-    """Add ``_slice`` for accounts above ``rows_per_slice`` rows; return the partition keys."""
+def has_hot_accounts(tx: DataFrame, rows_per_slice: int) -> bool:
+    """Whether any account holds more than ``rows_per_slice`` rows (one partial aggregate)."""
+    counts = tx.groupBy("account_id").agg(F.count(F.lit(1)).alias("_n"))
+    return counts.filter(F.col("_n") > rows_per_slice).limit(1).count() > 0
+
+
+def _with_slices(rows: DataFrame, rows_per_slice: int | None, max_hot_accounts: int) -> tuple[DataFrame, list[str]]:
+    """Add ``_slice`` for accounts above ``rows_per_slice`` rows; return the partition keys.
+
+    ``rows_per_slice=None`` means the caller knows no account needs slicing.
+    """
+    if rows_per_slice is None:
+        return rows, ["account_id"]
     per_account = rows.groupBy("account_id").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_t").alias("_t_min"), F.max("_t").alias("_t_max"))
     hot = (per_account.filter(F.col("_n") > rows_per_slice)
@@ -98,7 +109,7 @@ def _prepare(tx: DataFrame, time_col: str) -> DataFrame:
     })
 
 
-def _scan(tx: DataFrame, state: DataFrame | None, time_col: str, rows_per_slice: int,
+def _scan(tx: DataFrame, state: DataFrame | None, time_col: str, rows_per_slice: int | None,
           max_hot_accounts: int) -> tuple[DataFrame, DataFrame, list[str]]:
     """(rows with in-slice history, per-slice carries, partition keys)."""
     rows, keys = _with_slices(_prepare(tx, time_col), rows_per_slice, max_hot_accounts)
@@ -212,7 +223,7 @@ def _direct(rows: DataFrame, state: DataFrame | None) -> DataFrame:
 
 
 def account_history(tx: DataFrame, state: DataFrame | None = None, *, time_col: str = "received_at",
-                    rows_per_slice: int = 1_000_000, max_hot_accounts: int = 100_000) -> DataFrame:
+                    rows_per_slice: int | None = 1_000_000, max_hot_accounts: int = 100_000) -> DataFrame:
     """``tx`` with the history columns added (see the module docstring).
 
     ``tx`` needs account_id, transaction_id, latitude, longitude, amount and
@@ -247,7 +258,7 @@ def travel_distance(df: DataFrame) -> Column:
 
 
 def account_snapshot(tx: DataFrame, state: DataFrame | None, as_of: Column, *, time_col: str = "received_at",
-                     rows_per_slice: int = 1_000_000, max_hot_accounts: int = 100_000) -> DataFrame:
+                     rows_per_slice: int | None = 1_000_000, max_hot_accounts: int = 100_000) -> DataFrame:
     """Per-account history state after all rows of ``tx``, seeded by ``state``.
 
     Computed from the per-slice carries only, never from the rows again.  The

@@ -18,3 +18,22 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by:
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+
+
+def read_jdbc_table(spark: SparkSession, url: str, table: str, properties: dict[str, str] | None = None,
+                    partition_column: str | None = None, lower_bound: int | None = None,
+                    upper_bound: int | None = None, num_partitions: int | None = None) -> DataFrame:
+    """Scan a stored table (cases, decisions) from a relational database.
+
+    Filters and projections applied afterwards are pushed into the database's
+    query.  Give a numeric ``partition_column`` with bounds to read in
+    parallel.  Needs the database's JDBC driver on the classpath; not
+    exercised by the tests.
+    """
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
+    for key, value in (properties or {}).items():
+        reader = reader.option(key, value)
+    if partition_column:
+        reader = (reader.option("partitionColumn", partition_column).option("lowerBound", lower_bound)
+                  .option("upperBound", upper_bound).option("numPartitions", num_partitions))
+    return reader.load()
