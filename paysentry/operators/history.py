@@ -223,13 +223,21 @@ def _direct(rows: DataFrame, state: DataFrame | None) -> DataFrame:
 
 
 def account_history(tx: DataFrame, state: DataFrame | None = None, *, time_col: str = "received_at",
-                    rows_per_slice: int | None = 1_000_000, max_hot_accounts: int = 100_000) -> DataFrame:
+                    rows_per_slice: int | None = 1_000_000, max_hot_accounts: int = 100_000,
+                    enabled: bool = True) -> DataFrame:
     """``tx`` with the history columns added (see the module docstring).
 
     ``tx`` needs account_id, transaction_id, latitude, longitude, amount and
     ``time_col``; ``state`` is an optional account-state table (account_id,
-    txn_velocity_1h, last_lat, last_lon, last_txn_ts, avg_amount_30d).
+    txn_velocity_1h, last_lat, last_lon, last_txn_ts, avg_amount_30d).  With
+    ``enabled=False`` (no history store available) every row gets the
+    fallback values: velocity 1, no position, no gap, its own amount.
     """
+    if not enabled:
+        return tx.withColumns({
+            "txn_velocity_1h": F.lit(1), "prev_lat": F.lit(None).cast("double"),
+            "prev_lon": F.lit(None).cast("double"), "minutes_since_prev": F.lit(None).cast("double"),
+            "baseline_amount": F.col("amount").cast("double")})
     rows = _prepare(tx, time_col)
     sliced, keys = _with_slices(rows, rows_per_slice, max_hot_accounts)
     if keys == ["account_id"]:
@@ -252,7 +260,7 @@ def account_history(tx: DataFrame, state: DataFrame | None = None, *, time_col:
     return out.select(*tx.columns, *HISTORY_COLUMNS)
 
 
-def travel_distance(df: DataFrame) -> Column:
+def travel_distance() -> Column:
     """Great-circle km from the previous position to the row's own coordinates."""
     return haversine_km(F.col("prev_lat"), F.col("prev_lon"), F.col("latitude"), F.col("longitude"))
 

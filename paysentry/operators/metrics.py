@@ -86,12 +86,25 @@ def recent_stats(decisions: DataFrame, n: int = 1000) -> DataFrame:
     )
 
 
-def rule_counts(decisions: DataFrame) -> DataFrame:
-    """Hits per rule name over every ``rules_triggered`` list."""
-    return (decisions.select(F.explode("rules_triggered").alias("rule"))
+def rule_counts(decisions: DataFrame, n: int | None = None) -> DataFrame:
+    """Hits per rule name over every ``rules_triggered`` list (of the n newest decisions when given)."""
+    source = decisions if n is None else latest(decisions, n)
+    return (source.select(F.explode("rules_triggered").alias("rule"))
             .groupBy("rule").agg(F.count(F.lit(1)).alias("hits")))
 
 
+def recent_feed(decisions: DataFrame, n: int = 20, seen: DataFrame | None = None, take: int | None = None) -> DataFrame:
+    """The n newest decisions, numbered; with ``seen`` (transaction ids already shown)
+    only new ones, at most ``take`` of them, as the live feed shows them."""
+    order = [F.col("created_at").desc(), F.col("transaction_id").desc()]
+    top = latest(decisions, n)
+    if seen is not None:
+        top = top.join(seen.select("transaction_id"), "transaction_id", "left_anti")
+        if take is not None:
+            top = top.orderBy(*order).limit(take)
+    return with_position(top, order)
+
+
 def with_position(df: DataFrame, order: list[Column]) -> DataFrame:
     """Number a small, already limited result 1..n in ``order``."""
     return df.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("int"))

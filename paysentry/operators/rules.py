@@ -43,7 +43,7 @@ def impossible_travel(km: float = 800.0, minutes: float = 120.0) -> Column:
     here = located(F.col("latitude"), F.col("longitude")) & (F.col("longitude") != 0)
     return (here & F.col("prev_lat").isNotNull() & F.col("prev_lon").isNotNull()
             & F.col("minutes_since_prev").isNotNull() & (F.col("minutes_since_prev") < minutes)
-            & (travel_distance(None) > km))
+            & (travel_distance() > km))
 
 
 def new_merchant_high_amount(amount: float = 2_000.0) -> Column:

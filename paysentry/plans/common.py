@@ -37,7 +37,7 @@ def history(spark: SparkSession, tables_dir: str, seeded: bool = True, **kwargs)
 def ruled(spark: SparkSession, tables_dir: str, **kwargs) -> DataFrame:
     """History, local clock and rule outcomes for every scorable payment."""
     h = calendar_features(history(spark, tables_dir, **kwargs))
-    return apply_rules(h.withColumn("distance_km", travel_distance(h)))
+    return apply_rules(h.withColumn("distance_km", travel_distance()))
 
 
 def output_dir(spark: SparkSession, job: str, out_dir: str | None) -> str:

@@ -77,9 +77,7 @@ def decision_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def recent_decisions(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
     """The newest n decisions for the live feed (a top-n, no full sort)."""
-    order = [F.col("created_at").desc(), F.col("transaction_id").desc()]
-    top = _decisions(spark, tables_dir).orderBy(*order).limit(n)
-    return metrics.with_position(top, order).select(
+    return metrics.recent_feed(_decisions(spark, tables_dir), n).select(
         "position", "transaction_id", "account_id", "amount", "channel", "score", "decision", "risk_level",
         "rules_triggered", "top_risk_factors", "processing_time_ms", "created_at")
 

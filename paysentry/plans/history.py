@@ -42,7 +42,7 @@ def time_since_previous(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def travel_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
     h = history(spark, tables_dir, seeded=False)
-    return h.select(*KEY_COLS, distance(h).alias("distance_km"))
+    return h.select(*KEY_COLS, distance().alias("distance_km"))
 
 
 def _baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -78,7 +78,7 @@ def rule_high_velocity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rule_impossible_travel(spark: SparkSession, tables_dir: str) -> DataFrame:
     h = history(spark, tables_dir)
-    return h.filter(impossible_travel()).select(*KEY_COLS, distance(h).alias("distance_km"), "minutes_since_prev")
+    return h.filter(impossible_travel()).select(*KEY_COLS, distance().alias("distance_km"), "minutes_since_prev")
 
 
 def rule_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -70,7 +70,7 @@ def test_impossible_travel(spark, minutes, fires):
     rows = [payment(1, latitude=MADRID[0], longitude=MADRID[1]),
             payment(2, latitude=PARIS[0], longitude=PARIS[1], at=NOON + dt.timedelta(minutes=minutes))]
     h = account_history(frame(spark, rows))
-    d = h.select(travel_distance(h).alias("d")).filter("d is not null").first().d
+    d = h.select(travel_distance().alias("d")).filter("d is not null").first().d
     assert round(d, 2) == 1053.73
     assert ("P1_IMPOSSIBLE_TRAVEL" in rules_of(spark, rows)[1][2]) == fires
 
@@ -156,3 +156,27 @@ def test_hash_attributes_many(spark):
 def test_local_clock(spark, text, hour, weekday):
     r = calendar_features(frame(spark, [payment(1, timestamp=text)])).first()
     assert (r.hour, r.day_of_week, r.is_weekend) == (hour, weekday, int(weekday >= 5))
+
+
+def test_history_without_a_store(spark):
+    rows = [payment(i, latitude=MADRID[0], longitude=MADRID[1], at=NOON + dt.timedelta(minutes=i)) for i in range(3)]
+    out = account_history(frame(spark, rows), enabled=False).collect()
+    assert {(r.txn_velocity_1h, r.prev_lat, r.minutes_since_prev, r.baseline_amount) for r in out} == {
+        (1, None, None, 100.0)}
+
+
+def test_live_feed_and_recent_rule_counts(spark, sf0001):
+    import os
+    from paysentry.operators.metrics import recent_feed, rule_counts
+    decisions = spark.read.parquet(os.path.join(sf0001, "decisions.parquet"))
+    feed = recent_feed(decisions, 20).collect()
+    assert [r.position for r in feed] == list(range(1, 21))
+    seen = spark.createDataFrame([(r.transaction_id,) for r in feed[:18]], "transaction_id string")
+    fresh = recent_feed(decisions, 20, seen, take=5).collect()
+    assert [r.transaction_id for r in fresh] == [r.transaction_id for r in feed[18:]]
+    last = decisions.orderBy(F.col("created_at").desc(), F.col("transaction_id").desc()).limit(50)
+    expected = {}
+    for r in last.collect():
+        for name in r.rules_triggered or []:
+            expected[name] = expected.get(name, 0) + 1
+    assert {r.rule: r.hits for r in rule_counts(decisions, 50).collect()} == expected
