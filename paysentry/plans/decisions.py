@@ -256,3 +256,65 @@ SELECT make_timestamptz(grid.i * 2000000) AS window_start, coalesce(approve, 0)
        coalesce(review, 0) AS review, coalesce(block, 0) AS block
 FROM grid LEFT JOIN c USING (i)
 """
+
+
+def _quantile_case_sql(q: str, bounds: list[str], prefix: str, total: str, top: str) -> str:
+    """CASE expression of the bucket interpolation rule over columns ``<prefix><i>``."""
+    rank = f"(CAST({q} AS DOUBLE) * {total})"
+    parts = [f"CASE WHEN {total} IS NULL OR {total} = 0 THEN NULL"]
+    lower, below = "0.0", "0.0"
+    for i, bound in enumerate(bounds):
+        cum = f"CAST({prefix}{i} AS DOUBLE)"
+        parts.append(f"WHEN {cum} >= {rank} THEN {lower} + ({bound} - {lower}) * ({rank} - {below}) / ({cum} - {below})")
+        lower, below = f"CAST({bound} AS DOUBLE)", cum
+    parts.append(f"ELSE {top} END")
+    return "\n       ".join(parts)
+
+
+_SCORE_BOUNDS = [f"{i / 10:.1f}" for i in range(11)]
+_LATENCY_BOUNDS = ["5", "10", "20", "30", "50", "75", "100", "200", "500"]
+_SCORE_BUCKETS = ", ".join(f"count(score) FILTER (WHERE score <= CAST('{b}' AS DECIMAL(5,4))) AS b{i}"
+                           for i, b in enumerate(_SCORE_BOUNDS))
+_LATENCY_BUCKETS = ", ".join(f"count(processing_time_ms) FILTER (WHERE processing_time_ms <= {b}) AS b{i}"
+                             for i, b in enumerate(_LATENCY_BOUNDS))
+
+SCORE_QUANTILES_SQL = f"""
+WITH p AS (SELECT CAST(floor(epoch_us(created_at) / 15000000) AS BIGINT) AS pane, score FROM decisions
+           WHERE created_at IS NOT NULL),
+w AS (SELECT pane - k AS ws, score FROM p, (SELECT unnest(range(0, 20)) AS k)),
+b AS (SELECT ws, {_SCORE_BUCKETS}, count(score) AS binf FROM w GROUP BY ws),
+q AS (SELECT unnest([0.5, 0.9, 0.99]) AS quantile)
+SELECT make_timestamptz(ws * 15000000) AS window_start, make_timestamptz(ws * 15000000 + 300000000) AS window_end,
+       CAST(quantile AS DOUBLE) AS quantile,
+       {_quantile_case_sql("quantile", _SCORE_BOUNDS, "b", "binf", "1.0")} AS value
+FROM b, q
+"""
+
+LATENCY_QUANTILES_SQL = f"""
+WITH p AS (SELECT CAST(floor(epoch_us(created_at) / 15000000) AS BIGINT) AS pane, processing_time_ms FROM decisions
+           WHERE created_at IS NOT NULL),
+widths AS (SELECT 1 AS width_minutes, 4 AS panes UNION ALL SELECT 5, 20),
+w AS (SELECT width_minutes, pane - k AS ws, processing_time_ms FROM p, widths, LATERAL (SELECT unnest(range(0, panes)) AS k)),
+b AS (SELECT width_minutes, ws, {_LATENCY_BUCKETS}, count(processing_time_ms) AS binf FROM w GROUP BY width_minutes, ws),
+q AS (SELECT 1 AS width_minutes, unnest([0.5, 0.95, 0.99]) AS quantile UNION ALL SELECT 5, unnest([0.5, 0.99]))
+SELECT CAST(b.width_minutes AS INTEGER) AS width_minutes, make_timestamptz(ws * 15000000) AS window_start,
+       make_timestamptz(ws * 15000000 + b.width_minutes * 60000000) AS window_end, CAST(quantile AS DOUBLE) AS quantile,
+       {_quantile_case_sql("quantile", _LATENCY_BOUNDS, "b", "binf", "500.0")} AS value_ms
+FROM b JOIN q ON b.width_minutes = q.width_minutes
+"""
+
+KPI_STATUS_SQL = f"""
+WITH m AS (SELECT max(created_at) AS as_of FROM decisions),
+r AS (SELECT d.* FROM decisions d, m WHERE d.created_at > m.as_of - INTERVAL 5 MINUTE AND d.created_at <= m.as_of),
+b AS (SELECT {_LATENCY_BUCKETS}, count(processing_time_ms) AS binf, count(*) AS n,
+             count(*) FILTER (WHERE decision = 'BLOCK') AS blocked FROM r),
+v AS (SELECT {_quantile_case_sql("0.5", _LATENCY_BOUNDS, "b", "binf", "500.0")} AS p50,
+             {_quantile_case_sql("0.99", _LATENCY_BOUNDS, "b", "binf", "500.0")} AS p99,
+             CASE WHEN n > 0 THEN 100.0 * blocked / n END AS rate FROM b),
+k AS (SELECT 'latency_p50_ms' AS kpi, p50 AS value, 30.0 AS yellow, 50.0 AS red FROM v
+      UNION ALL SELECT 'latency_p99_ms', p99, 40.0, 80.0 FROM v
+      UNION ALL SELECT 'block_rate_pct', rate, 5.0, 15.0 FROM v)
+SELECT kpi, value, CASE WHEN value IS NULL THEN NULL WHEN value >= red THEN 'red' WHEN value >= yellow THEN 'yellow'
+                        ELSE 'green' END AS status
+FROM k
+"""

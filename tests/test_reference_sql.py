@@ -19,6 +19,9 @@ CASES = [
     (decisions.decision_rate, decisions.DECISION_RATE_SQL),
     (decisions.block_rate, decisions.BLOCK_RATE_SQL),
     (decisions.decision_timeline, decisions.DECISION_TIMELINE_SQL),
+    (decisions.score_quantiles, decisions.SCORE_QUANTILES_SQL),
+    (decisions.latency_quantiles, decisions.LATENCY_QUANTILES_SQL),
+    (decisions.kpi_status, decisions.KPI_STATUS_SQL),
     (cases.current, cases.CURRENT_CASES_SQL),
     (cases.validate_case_updates, cases.VALIDATE_CASE_UPDATES_SQL),
     (cases.analyst_queue, cases.ANALYST_QUEUE_SQL),
