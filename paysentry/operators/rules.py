@@ -92,9 +92,3 @@ def apply_rules(df: DataFrame, rules: list[Rule] | None = None) -> DataFrame:
         score = F.when(fired[r.name], F.lit(r.hundredths / 100.0)).otherwise(score)
         names = F.when(fired[r.name], F.array(F.lit(r.name))).otherwise(names)
     return df.withColumns({"rule_score": score.cast("double"), "rules_triggered": names})
-
-
-def rule_flags(df: DataFrame, rules: list[Rule] | None = None) -> DataFrame:
-    """One boolean column per rule, named after it, for reports and tests."""
-    rules = default_rules() if rules is None else rules
-    return df.withColumns({r.name: F.coalesce(r.predicate, F.lit(False)) for r in rules})

@@ -60,11 +60,3 @@ def validate_transactions(df: DataFrame) -> DataFrame:
     flagged = df.withColumn("reason", rejection_reason()).withColumn("accepted", F.col("reason").isNull())
     out = fill_defaults(flagged, only=F.col("accepted"))
     return out.select(*[c for c in df.columns], "accepted", "reason")
-
-
-def split_valid(df: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(accepted rows with defaults, rejected rows with their reason)."""
-    checked = validate_transactions(df)
-    ok = checked.filter("accepted").drop("accepted", "reason")
-    rejects = checked.filter(~F.col("accepted")).drop("accepted")
-    return ok, rejects

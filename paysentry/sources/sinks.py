@@ -47,16 +47,6 @@ def decisions_to_append(scored: DataFrame, decisions: DataFrame, created_at: Col
     return decision_rows(new, created_at)
 
 
-def append_new_rows(spark: SparkSession, rows: DataFrame, path: str) -> int:
-    """Append ``rows`` to the Parquet table at ``path``; returns how many were written."""
-    staged = rows.cache()
-    n = staged.count()
-    if n:
-        staged.write.mode("append").parquet(path)
-    staged.unpersist()
-    return n
-
-
 def table_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
