@@ -123,7 +123,7 @@ def test_amount_zscore(spark):
     assert got == [pytest.approx(2.0), 10.0, -3.3333333333333335, 0.0]
 
 
-def reference_attributes(account: str):
+def hashlib_attributes(account: str):
     h = hashlib.md5(account.encode()).hexdigest()
     kyc = int(hashlib.md5((account + "kyc").encode()).hexdigest()[:4], 16) % 100
     return (int(h, 16) % 100, int(h, 16) % 100 < 2, int(h[:6], 16) % 3000 + 30,
@@ -136,14 +136,14 @@ def reference_attributes(account: str):
     ("ACC000269", (0, True, 753, "STANDARD")), ("", (66, False, 2226, "STANDARD"))])
 def test_hash_attributes(spark, account, expected):
     r = account_attributes(spark.createDataFrame([(account,)], "account_id string")).first()
-    assert (r.pep_bucket, r.is_pep, r.account_age_days, r.kyc_level) == expected == reference_attributes(account)
+    assert (r.pep_bucket, r.is_pep, r.account_age_days, r.kyc_level) == expected == hashlib_attributes(account)
 
 
 def test_hash_attributes_many(spark):
     ids = [f"ACC{i:010d}" for i in range(0, 3000, 7)] + ["é-ü", " padded ", "x" * 300]
     got = {r.account_id: (r.pep_bucket, r.is_pep, r.account_age_days, r.kyc_level)
            for r in account_attributes(spark.createDataFrame([(i,) for i in ids], "account_id string")).collect()}
-    assert got == {i: reference_attributes(i) for i in ids}
+    assert got == {i: hashlib_attributes(i) for i in ids}
 
 
 @pytest.mark.parametrize("text,hour,weekday", [
