@@ -20,12 +20,19 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "paysentry") -> SparkSession:
-    """A session with the settings above; for local runs and tests."""
+def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "paysentry",
+                  checkpoint_dir: str | None = None) -> SparkSession:
+    """A session with the settings above; for local runs and tests.
+
+    ``checkpoint_dir`` is the folder for checkpoints and intermediate tables;
+    it can only be set when the session starts.
+    """
     builder = SparkSession.builder.master(master).appName(app)
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     return builder.getOrCreate()
 
 

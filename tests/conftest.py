@@ -18,10 +18,8 @@ def spark():
     from paysentry.session import build_session
 
     scratch = tempfile.mkdtemp(prefix="paysentry-tests-")
-    session = build_session("local[4]", shuffle_partitions=8, app="paysentry-tests")
+    session = build_session("local[4]", shuffle_partitions=8, app="paysentry-tests", checkpoint_dir=scratch)
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", scratch)
     yield session
     shutil.rmtree(scratch, ignore_errors=True)
 
