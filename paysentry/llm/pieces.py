@@ -14,7 +14,8 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from functools import cached_property
 
 import numpy as np
@@ -52,11 +53,19 @@ class PieceTable:
         return {p: i for i, (p, _) in enumerate(self.pieces) if p}
 
     @cached_property
-    def longest(self) -> int:
-        return max(map(len, self.ids), default=1)
+    def tails(self) -> dict[str, bool]:
+        """Every end of a piece, and whether it is a piece that encodes as itself."""
+        out = {p[n:]: False for p in self.ids for n in range(1, len(p))}
+        return out | {p: self.merged(p) == [p] for p in self.ids}
 
     @cached_property
-    def apart(self) -> dict[tuple[str, str], bool]:
+    def apart(self) -> dict[str, dict[str, bool]]:
+        """For pairs of pieces seen so far, whether they stay apart when encoded together."""
+        return defaultdict(dict)
+
+    @cached_property
+    def known(self) -> dict[str, bytes]:
+        """Units encoded so far, kept from task to task."""
         return {}
 
     @cached_property
@@ -76,30 +85,37 @@ class PieceTable:
                 return parts
             parts[-best[1]:2 - best[1]] = [parts[-best[1]] + parts[1 - best[1]]]
 
-    def stay_apart(self, a: str, b: str) -> bool:
-        found = self.apart.get((a, b))
-        if found is None:
-            if len(self.apart) > CACHED:
-                self.apart.clear()
-            found = self.apart[a, b] = self.merged(a + b) == ([a, b] if a else [b])
-        return found
-
-    def encode_word(self, word: str) -> list[int]:
-        """The ids of one unit of text."""
-        word = word.replace(" ", SPACE)
-        ends: list[str | None] = ["", *[None] * len(word)]  # the piece that ends the encoding up to each position
-        for end in range(1, len(word) + 1):
-            for start in range(max(0, end - self.longest), end):
-                piece, left = word[start:end], ends[start]
-                if left is not None and (piece in self.ids or end - start == 1) and self.stay_apart("", piece) and (
-                        not left or self.stay_apart(left, piece)):
-                    ends[end] = piece
+    def encode_words(self, words: Iterable[str]) -> Iterator[tuple[str, list[int]]]:
+        """Distinct units of text with their ids, in order; a word starts from what it shares with the one before."""
+        tails, apart, ids, before = self.tails, self.apart, self.ids, ""
+        ends = [""]  # the piece that ends the encoding up to each position
+        for unit in sorted(words):
+            word = unit.replace(" ", SPACE)
+            same = 0
+            for a, b in zip(word, before):
+                if a != b:
                     break
-        path, end = [], len(word)
-        while end:
-            path.append(ends[end])
-            end -= len(ends[end])
-        return [i for p in reversed(path) for i in ([self.ids[p]] if p in self.ids else [self.byte_ids[b] for b in p.encode("utf-8", "replace")])]
+                same += 1
+            del ends[same + 1:]
+            for end in range(same + 1, len(word) + 1):
+                for start in range(end - 1, -1, -1):
+                    piece = word[start:end]
+                    kind = tails.get(piece)
+                    if kind or start == end - 1:
+                        left = ends[start]
+                        fits = apart[left].get(piece)
+                        if fits is None:
+                            fits = apart[left][piece] = not left or self.merged(left + piece) == [left, piece]
+                        if fits:
+                            ends.append(piece)
+                            break
+                    elif kind is None:
+                        raise ValueError(f"no path through {word[:end]!r}")
+            before, path, end = word, [], len(word)
+            while end:
+                path.append(ends[end])
+                end -= len(ends[end])
+            yield unit, [i for p in reversed(path) for i in ([ids[p]] if p in ids else [self.byte_ids[b] for b in p.encode("utf-8", "replace")])]
 
     def decode(self, ids: list[int]) -> str:
         text = b"".join(map(self.as_bytes.__getitem__, ids)).decode("utf-8", "replace")
@@ -111,17 +127,15 @@ def encode(docs: DataFrame, table: PieceTable, text_col: str = "text") -> DataFr
     shared = docs.sparkSession.sparkContext.broadcast(table)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known: dict[str, bytes] = {}
+        table = shared.value
         for b in batches:
-            out = []
-            for text in b[text_col]:
-                units = UNITS.findall(" " + text.replace(SPACE, " ")) if text else []
-                for u in set(units).difference(known):
-                    known[u] = np.array(shared.value.encode_word(u), np.int32).tobytes()
-                out.append(np.frombuffer(b"".join(map(known.__getitem__, units)), np.int32))
-                if len(known) > CACHED:
-                    known.clear()
-            yield b.assign(ids=out)
+            units = [UNITS.findall(" " + text.replace(SPACE, " ")) if text else [] for text in b[text_col]]
+            if len(table.known) > CACHED:
+                table.known.clear()
+                table.apart.clear()
+            for unit, ids in table.encode_words(set().union(*units).difference(table.known)):
+                table.known[unit] = np.array(ids, np.int32).tobytes()
+            yield b.assign(ids=[np.frombuffer(b"".join(map(table.known.__getitem__, u)), np.int32) for u in units])
     return docs.mapInPandas(run, docs.select("*", F.array(F.lit(0)).alias("ids")).schema)
 
 
