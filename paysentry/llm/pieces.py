@@ -27,7 +27,8 @@ from paysentry.sources.tables import read_table
 
 SPACE = "▁"
 UNITS = re.compile(r" *[^ \n]+|\n| +")  # no piece reaches over these
-CACHED = 400_000
+CACHED = 400_000  # units kept in memory
+CHUNK = 500  # documents split into units at a time
 
 
 class PieceTable:
@@ -128,7 +129,7 @@ def encode(docs: DataFrame, table: PieceTable, text_col: str = "text") -> DataFr
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         table = shared.value
-        for b in batches:
+        for b in (b.iloc[i:i + CHUNK] for b in batches for i in range(0, len(b), CHUNK)):
             units = [UNITS.findall(" " + text.replace(SPACE, " ")) if text else [] for text in b[text_col]]
             if len(table.known) > CACHED:
                 table.known.clear()
@@ -144,7 +145,7 @@ def decode(docs: DataFrame, table: PieceTable) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(table)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
+        for b in (b.iloc[i:i + CHUNK] for b in batches for i in range(0, len(b), CHUNK)):
             yield b.assign(decoded=["" if i is None else shared.value.decode(i.tolist()) for i in b["ids"]])
     return docs.mapInPandas(run, docs.select("*", F.lit("").alias("decoded")).schema)
 
