@@ -20,7 +20,7 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paysentry.llm.components import components
@@ -28,8 +28,9 @@ from paysentry.llm.spread import spread_lookup, stored
 from paysentry.sources.tables import read_table
 
 ORDERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], dtype=np.uint64)  # one odd factor for each order
-FREQUENT, MOST_FREQUENT = 50, 1_000_000
+FREQUENT, MOST_FREQUENT = 5, 4_000_000
 PIECE = 1 << 20
+ID_BITS = 1 << 23
 SPACE = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
 LETTER = np.random.default_rng(1).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
 BASE = 0x5851F42D4C957F2D
@@ -99,11 +100,31 @@ def _map_sets(docs: DataFrame, words: int, schema: str, row) -> DataFrame:
     return docs.select("doc_id", "text").mapInPandas(run, schema)
 
 
+def _with_elements(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
+    """(doc_id, elements) with the whole set of each document in ``ids``.
+
+    Joining would move all texts.  Instead a bitmap of the ids' hashes, whose
+    size is fixed, tells the tasks which sets to make.  A few more documents
+    than those asked for may come along.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(ID_BITS))
+    found = ids.select(place.alias("place")).groupBy(F.expr("place div 32 as at")).agg(
+        F.expr("bit_or(shiftleft(1L, cast(place % 32 as int))) as bits")).toPandas()
+    wanted = np.zeros(ID_BITS // 32, np.int64)
+    wanted[found["at"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64)
+    asked = docs.sparkSession.sparkContext.broadcast(wanted)
+
+    def pick(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            at = b["place"].to_numpy(np.int64)
+            yield b.loc[(asked.value[at // 32] >> (at % 32)) & 1 == 1, ["doc_id", "text"]]
+    picked = docs.filter("doc_id is not null").select("doc_id", "text", place.alias("place")).mapInPandas(pick, docs.schema)
+    return _map_sets(picked, words, "doc_id long, elements binary", lambda d, s: (d, s.tobytes()))
+
+
 def _verified(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose exact sets are alike enough."""
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = stored(_map_sets(docs.join(ids, "doc_id", "left_semi"), words, "doc_id long, elements binary",
-                            lambda d, s: (d, s.tobytes())), "ngram_join")
+    sets = stored(_with_elements(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), words), "ngram_join")
 
     def alike(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
@@ -118,6 +139,20 @@ def _verified(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> Da
     return pairs.join(side("a", "x"), "a").join(side("b", "y"), "b").mapInPandas(alike, "a long, b long")
 
 
+def _may_link(percent: int) -> Column:
+    """Whether the sizes and sketches of the sets x and y allow enough similarity."""
+    apart = sum((F.bit_count(F.col("x.bits")[i].bitwiseXOR(F.col("y.bits")[i])) for i in range(4)), F.lit(0))
+    return (100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n")) & (
+        apart * (100 + percent) <= (F.col("x.n") + F.col("y.n")) * (100 - percent))
+
+
+def _meeting_again(pairs: DataFrame, keys: DataFrame) -> DataFrame:
+    """The pairs that also have an element in common in the prefix of every further order."""
+    side = lambda node: keys.select(F.col("doc_id").alias(node), F.col("others").alias(f"{node}_others"))
+    both = pairs.join(side("a"), "a").join(side("b"), "b")
+    return both.filter(" and ".join(f"arrays_overlap(a_others[{i}], b_others[{i}])" for i in range(len(ORDERS) - 1))).select("a", "b")
+
+
 def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """One row for each row of ``docs`` (doc_id, text): doc_id, n_shingles and component_id.
 
@@ -137,7 +172,7 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     found = stored(_map_sets(docs, words, f"doc_id {kind}, n int, d1 long, d2 long, first array<long>", summary), "ngram_join")
     same = ["n", "d1", "d2"]
     sets = found.filter("n > 0 and doc_id is not null").groupBy(*same).agg(F.min("doc_id").alias("rep"))
-    # How often a shingle stands in a prefix, over all documents.  At most a million shingles can reach the limit.
+    # How often a shingle stands in a prefix, over all documents.  At most four million shingles can reach the limit.
     total = found.agg(F.coalesce(F.sum(F.size("first")), F.lit(0))).first()[0]
     frequent = found.select(F.explode("first").alias("e")).groupBy("e").agg(F.count("*").alias("n")).filter(
         F.col("n") >= max(FREQUENT, total // MOST_FREQUENT)).toPandas()["e"].to_numpy(np.int64).view(np.uint64)
@@ -154,29 +189,25 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
             late = np.zeros(len(s), bool)
         for factor in ORDERS:
             out.append(s[np.lexsort((s * factor, late))[:n]].view(np.int64))
-        return d, len(s), sketch(s), out
-
-    reps = docs.join(sets.select(F.col("rep").alias("doc_id")), "doc_id", "left_semi")
-    keys = stored(_map_sets(reps, words, "doc_id long, n int, bits array<long>, prefixes array<array<long>>", prefixes), "ngram_join")
-    near = Window.partitionBy("turn", "e").orderBy("n", "doc_id")
-    shared = stored(keys.select("doc_id", "n", F.posexplode("prefixes").alias("turn", "es")).select(
-        "doc_id", "n", "turn", F.explode("es").alias("e")).select("*", F.lag("doc_id").over(near).alias("before"),
-                                                                  F.lead("doc_id").over(near).alias("after"))
-                    .filter("before is not null or after is not null"), "ngram_join")
-    neighbours = shared.filter("before != doc_id").select("turn", F.least("before", "doc_id").alias("a"), F.greatest("before", "doc_id").alias("b"))
-    links = stored(_verified(stored(neighbours.groupBy("a", "b").agg(F.countDistinct("turn").alias("n")).filter(
-        F.col("n") == len(ORDERS)), "ngram_join"), docs, words, percent), "ngram_join")
-    joined = components(links)
-    placed = shared.select("doc_id", "n", "turn", "e").join(keys.select("doc_id", "bits"), "doc_id").join(
-        joined.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    apart = sum((F.bit_count(F.col("x.bits")[i].bitwiseXOR(F.col("y.bits")[i])) for i in range(4)), F.lit(0))
-    sizes = F.col("x.n") + F.col("y.n")
-    rest = placed.alias("x").join(placed.alias("y"), (F.col("x.turn") == F.col("y.turn")) & (F.col("x.e") == F.col("y.e"))
-                                  & (F.col("x.doc_id") < F.col("y.doc_id")) & (F.col("x.component") != F.col("y.component"))
-                                  & (100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n"))
-                                  & (apart * (100 + percent) <= sizes * (100 - percent)))
-    more = stored(rest.groupBy(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).agg(
-        F.countDistinct("x.turn").alias("n")).filter(F.col("n") == len(ORDERS)), "ngram_join")
+        return d, len(s), sketch(s), out[0], out[1:]
+
+    keys = stored(_map_sets(docs, words, "doc_id long, n int, bits array<long>, first array<long>, others array<array<long>>", prefixes)
+                  .join(sets.select(F.col("rep").alias("doc_id")), "doc_id", "left_semi"), "ngram_join")
+    near = Window.partitionBy("e").orderBy("n", "doc_id")
+    shared = stored(keys.select("doc_id", "n", F.explode("first").alias("e")).select(
+        "*", F.lag("doc_id").over(near).alias("before"), F.lead("doc_id").over(near).alias("after"))
+        .filter("before is not null or after is not null"), "ngram_join")
+    small = keys.select("doc_id", "n", "bits")
+    pairs = shared.filter("before != doc_id").select(F.least("before", "doc_id").alias("a"), F.greatest("before", "doc_id").alias("b")).distinct()
+    neighbours = pairs.join(small.alias("x"), F.expr("a = x.doc_id")).join(small.alias("y"), F.expr("b = y.doc_id")).filter(
+        _may_link(percent)).select("a", "b")
+    links = stored(_verified(stored(_meeting_again(neighbours, keys), "ngram_join"), docs, words, percent), "ngram_join")
+    joined = components(links).withColumnRenamed("id", "doc_id")
+    placed = shared.select("doc_id", "e").join(small.join(joined, "doc_id", "left"), "doc_id").withColumn(
+        "component", F.coalesce("component", "doc_id"))
+    rest = placed.alias("x").join(placed.alias("y"), (F.col("x.e") == F.col("y.e")) & (F.col("x.doc_id") < F.col("y.doc_id"))
+                                  & (F.col("x.component") != F.col("y.component")) & _may_link(percent))
+    more = stored(_meeting_again(rest.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct(), keys), "ngram_join")
     whole = components(links.union(_verified(more, docs, words, percent)))
     groups = sets.join(whole.withColumnRenamed("id", "rep"), "rep", "left").select(*same, F.coalesce("component", "rep").alias("component_id"))
     slim = found.drop("first")
