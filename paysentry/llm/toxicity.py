@@ -144,25 +144,23 @@ def words_of(text: str | None) -> set[str]:
     return {*text.split(), *(m.replace(" ", "") for m in SPACED.findall(text))}
 
 
-def score_texts(docs: DataFrame, model: dict, text_col: str = "text", id_cols: tuple[str, ...] = ("doc_id",)) -> DataFrame:
-    """``id_cols`` and a ``score`` between 0 and 1 for each row; null and empty texts have no insults."""
+def score_texts(docs: DataFrame, model: dict, text_col: str = "text") -> DataFrame:
+    """``docs`` with a ``score`` between 0 and 1 for each row; null and empty texts have no insults."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         m, known = shared.value, {}
         for batch in batches:
-            texts = [words_of(t) for t in batch[text_col]]
+            texts = [words_of(t) for t in batch]
             new = list(set().union(*texts) - known.keys())
             for i in range(0, len(new), 20_000):
                 known.update(zip(new[i:i + 20_000], word_margins(new[i:i + 20_000], m["weights"])))
             worst = np.array([max(map(known.__getitem__, t), default=-9.0) for t in texts])
-            logit = m["slope"] * np.clip(worst + m["bias"], -3, 3) + m["offset"]
-            yield batch[list(id_cols)].assign(score=1 / (1 + np.exp(-logit)))
+            yield pd.Series(1 / (1 + np.exp(-(m["slope"] * np.clip(worst + m["bias"], -3, 3) + m["offset"]))))
             if len(known) > CACHED_WORDS:
                 known.clear()
 
-    schema = docs.select(*id_cols, F.lit(0.0).alias("score")).schema
-    return docs.select(*id_cols, text_col).mapInPandas(score, schema)
+    return docs.withColumn("score", F.pandas_udf(score, "double")(text_col))
 
 
 def train(docs: DataFrame, labels: DataFrame, sample: int = 8000) -> dict:
