@@ -103,7 +103,7 @@ def open_cases(scored: DataFrame, cases: DataFrame, now: Column | None = None) -
         case_id_for(F.col("transaction_id")).alias("case_id"),
         "transaction_id",
         F.coalesce(F.col("account_id"), F.lit("UNKNOWN")).alias("account_id"),
-        F.round(F.coalesce(F.col("amount").cast("double"), F.lit(0.0)), 2).cast("decimal(15,2)").alias("amount"),
+        F.round(F.coalesce(F.col("amount").cast("double"), F.lit(0.0)), 2).try_cast("decimal(15,2)").alias("amount"),
         F.round(F.coalesce(F.col("score").cast("double"), F.lit(0.0)), 4).cast("decimal(5,4)").alias("score"),
         "decision",
         F.lit("OPEN").alias("status"),

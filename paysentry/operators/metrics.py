@@ -30,8 +30,19 @@ KPI_THRESHOLDS = {
 
 def pct(part: Column, whole: Column, scale: int) -> Column:
     """100 * part / whole on exact decimals, rounded half away from zero; null when whole is 0."""
-    ratio = F.try_divide(part.cast("decimal(38,0)") * F.lit(100), whole.cast("decimal(38,0)"))
-    return F.round(ratio, scale)
+    return rounded_ratio(part.cast("long") * 100, whole.cast("long"), scale)
+
+
+def rounded_ratio(part: Column, whole: Column, scale: int) -> Column:
+    """part / whole of whole numbers that aren't negative, rounded once, halves up; null when whole is 0."""
+    whole = F.nullif(whole, F.lit(0).cast("long"))
+    units = F.call_function("div", part * (2 * 10 ** scale) + whole, whole * 2)
+    return F.try_divide(units.cast("decimal(20,0)"), F.lit(10 ** scale).cast("decimal(20,0)"))
+
+
+def mean(values: str, scale: int) -> Column:
+    """The mean of a decimal column of up to four places, rounded once; null without values."""
+    return rounded_ratio((F.sum(values) * 10_000).cast("long"), F.count(values) * 10_000, scale)
 
 
 def fraud_stats(decisions: DataFrame, as_of: Column | None = None) -> DataFrame:
@@ -43,14 +54,14 @@ def fraud_stats(decisions: DataFrame, as_of: Column | None = None) -> DataFrame:
         F.count_if(F.col("decision") == "APPROVE").alias("total_approved"),
         F.count_if(F.col("decision") == "REVIEW").alias("total_review"),
         F.count_if(F.col("decision") == "BLOCK").alias("total_blocked"),
-        F.avg("score").alias("_avg_score"),
-        F.avg("processing_time_ms").alias("_avg_ms"),
+        mean("score", 4).alias("_avg_score"),
+        mean("processing_time_ms", 2).alias("_avg_ms"),
         F.count_if(F.col("created_at") > as_of - F.expr("INTERVAL 1 HOUR")).alias("txn_last_hour"),
     )
     return agg.select(
         "total_transactions", "total_approved", "total_review", "total_blocked",
-        F.round("_avg_score", 4).cast("double").alias("avg_score"),
-        F.round("_avg_ms", 2).cast("double").alias("avg_processing_ms"),
+        F.col("_avg_score").cast("double").alias("avg_score"),
+        F.col("_avg_ms").cast("double").alias("avg_processing_ms"),
         pct(F.col("total_blocked"), F.col("total_transactions"), 2).cast("double").alias("block_rate_pct"),
         "txn_last_hour",
     )
@@ -63,7 +74,7 @@ def case_stats(cases: DataFrame) -> DataFrame:
         *[F.count_if(F.col("status") == s).alias(s.lower()) for s in CASE_STATUSES],
         F.count_if(F.col("decision") == "BLOCK").alias("blocks"),
         F.count_if(F.col("decision") == "REVIEW").alias("reviews"),
-        F.round(F.avg("score"), 4).cast("double").alias("avg_score"),
+        mean("score", 4).cast("double").alias("avg_score"),
     )
 
 
@@ -77,12 +88,12 @@ def recent_stats(decisions: DataFrame, n: int = 1000) -> DataFrame:
     agg = latest(decisions, n).agg(
         F.count(F.lit(1)).alias("total"),
         *[F.count_if(F.col("decision") == d).alias(d.lower()) for d in DECISIONS],
-        F.avg("score").alias("_s"), F.avg("processing_time_ms").alias("_ms"))
+        mean("score", 4).alias("_s"), mean("processing_time_ms", 2).alias("_ms"))
     return agg.select(
         "total", "approve", "review", "block",
         pct(F.col("block"), F.col("total"), 2).cast("double").alias("block_rate_pct"),
-        F.coalesce(F.round("_s", 4).cast("double"), F.lit(0.0)).alias("avg_score"),
-        F.when(F.col("total") == 0, F.lit(0.0)).otherwise(F.round("_ms", 2).cast("double")).alias("avg_latency_ms"),
+        F.coalesce(F.col("_s").cast("double"), F.lit(0.0)).alias("avg_score"),
+        F.when(F.col("total") == 0, F.lit(0.0)).otherwise(F.col("_ms").cast("double")).alias("avg_latency_ms"),
     )
 
 

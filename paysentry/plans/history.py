@@ -120,8 +120,8 @@ def account_state_incremental(spark: SparkSession, tables_dir: str, out_dir: str
     while day <= bounds["hi"]:
         path = f"{out}/state/day={day.isoformat()}"
         if not table_exists(spark, f"{path}/_SUCCESS"):
-            rows = tx.filter(utc_date(F.col("received_at")) == F.lit(day))
-            next_midnight = F.lit(dt.datetime.combine(day + dt.timedelta(days=1), dt.time(), dt.timezone.utc))
+            midnight, next_midnight = (F.lit(dt.datetime.combine(day + dt.timedelta(days=i), dt.time(), dt.timezone.utc)) for i in (0, 1))
+            rows = tx.filter((F.col("received_at") >= midnight) & (F.col("received_at") < next_midnight))
             snapshot(rows, state, next_midnight, rows_per_slice=per_day_slices).write.mode("overwrite").parquet(path)
         state = spark.read.parquet(path)
         day += dt.timedelta(days=1)

@@ -7,8 +7,6 @@ single writer per table, which is how the jobs are scheduled.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,11 +18,23 @@ JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"
 JSON_OPTIONS = {"timestampFormat": JSON_TIMESTAMP_FORMAT, "ignoreNullFields": "false"}
 
 
+def storable_amount() -> Column:
+    """The amount as the stored tables hold it, rounded half up; null when it is too large for them."""
+    return F.round(F.col("amount").cast("double"), 2).try_cast("decimal(15,2)")
+
+
+def unstorable(scored: DataFrame) -> DataFrame:
+    """Scored records that the decision table can't hold, each with a ``reject_reason``."""
+    reason = F.when(F.col("account_id").isNull(), "NO_ACCOUNT").when(F.col("amount").isNull(), "NO_AMOUNT").when(
+        storable_amount().isNull(), "AMOUNT_TOO_LARGE")
+    return scored.withColumn("reject_reason", reason).filter("reject_reason is not null")
+
+
 def decision_rows(scored: DataFrame, created_at: Column | None = None) -> DataFrame:
     """Scored records in the stored decision layout (decimals rounded half up)."""
     created_at = F.current_timestamp() if created_at is None else created_at
     cols = {
-        "amount": F.round(F.col("amount").cast("double"), 2).cast("decimal(15,2)"),
+        "amount": storable_amount(),
         "score": F.round(F.col("score").cast("double"), 4).cast("decimal(5,4)"),
         "processing_time_ms": F.round(F.col("processing_time_ms").cast("double"), 3).cast("decimal(8,3)"),
         "shap_values": F.create_map().cast("map<string,double>"),
@@ -39,9 +49,10 @@ def decision_rows(scored: DataFrame, created_at: Column | None = None) -> DataFr
 def decisions_to_append(scored: DataFrame, decisions: DataFrame, created_at: Column | None = None) -> DataFrame:
     """Rows to append: first record per transaction that the table does not hold.
 
-    Records without account or amount are skipped, as the table requires both.
+    Records without an account or with an amount that the table can't hold are
+    left out; :func:`unstorable` lists them.
     """
-    usable = scored.filter(F.col("account_id").isNotNull() & F.col("amount").isNotNull())
+    usable = scored.filter(F.col("account_id").isNotNull() & storable_amount().isNotNull())
     first = first_per_transaction(usable)
     new = first.join(decisions.select("transaction_id"), "transaction_id", "left_anti")
     return decision_rows(new, created_at)
@@ -54,6 +65,12 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
 def to_json_value(df: DataFrame, exclude: list[str]) -> Column:
     """One JSON object of the row's columns (except ``exclude``), nulls kept."""
     fields = [c for c in df.columns if c not in exclude]
@@ -69,10 +86,12 @@ def write_messages(messages: DataFrame, target: str, kafka_options: dict[str, st
     """Publish JSON messages to a Kafka topic when options are given, else to a folder.
 
     The Kafka path needs the Kafka connector on the classpath and is not
-    exercised by the tests; the folder path writes JSON lines.
+    exercised by the tests; the folder path writes one message to a line.
+    Writing to a folder again replaces its messages, so a replayed
+    micro-batch publishes nothing twice.
     """
     if kafka_options:
         messages.select(F.col("value")).write.format("kafka").options(**kafka_options).option(
             "topic", target).save()
     else:
-        messages.write.mode("append").json(os.path.join(target))
+        messages.select("value").write.mode("overwrite").text(target)

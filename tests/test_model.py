@@ -31,8 +31,8 @@ def brute_force_shap(x, trees_by_id, roots, weights):
         if f in subset:
             return expect(nodes, n.leftChild if x[f] <= thr else n.rightChild, subset)
         left, right = nodes[n.leftChild], nodes[n.rightChild]
-        return (left.impurityStats[0] * expect(nodes, n.leftChild, subset)
-                + right.impurityStats[0] * expect(nodes, n.rightChild, subset)) / n.impurityStats[0]
+        return (left.rawCount * expect(nodes, n.leftChild, subset)
+                + right.rawCount * expect(nodes, n.rightChild, subset)) / n.rawCount
 
     def value(subset):
         return sum(2 * weights[t] * expect(nodes, roots[t], subset) for t, nodes in trees_by_id.items())
