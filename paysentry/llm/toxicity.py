@@ -163,7 +163,7 @@ def score_texts(docs: DataFrame, model: dict, text_col: str = "text") -> DataFra
     return docs.withColumn("score", F.pandas_udf(score, "double")(text_col))
 
 
-def train(docs: DataFrame, labels: DataFrame, sample: int = 8000) -> dict:
+def train(docs: DataFrame, labels: DataFrame, sample: int = 3000) -> dict:
     """Learn from up to ``sample`` labelled documents, those whose ids hash lowest."""
     chosen = training_labels(labels, "toxic").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
 
