@@ -93,50 +93,37 @@ def _map_sets(docs: DataFrame, words: int, schema: str, row) -> DataFrame:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingler = Shingler(words)
         for b in batches:
-            for i in range(0, len(b), 1000):
-                part = b.iloc[i:i + 1000]
+            for i in range(0, len(b), 200):
+                part = b.iloc[i:i + 200]
                 yield pd.DataFrame([row(d, shingler.shingles(t)) for d, t in zip(part["doc_id"], part["text"])],
                                    columns=[c.split()[0] for c in schema.split(", ")])
     return docs.select("doc_id", "text").mapInPandas(run, schema)
 
 
-def _with_elements(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
-    """(doc_id, elements) with the whole set of each document in ``ids``.
+def _rows_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose id is among ``ids``, and a few others.
 
-    Joining would move all texts.  Instead a bitmap of the ids' hashes, whose
-    size is fixed, tells the tasks which sets to make.  A few more documents
-    than those asked for may come along.
+    An ordinary join would move all texts.  Here the ids mark bits of a map of
+    fixed size, small enough to broadcast whatever the number of ids.
     """
-    place = F.pmod(F.xxhash64("doc_id"), F.lit(ID_BITS))
-    found = ids.select(place.alias("place")).groupBy(F.expr("place div 32 as at")).agg(
-        F.expr("bit_or(shiftleft(1L, cast(place % 32 as int))) as bits")).toPandas()
-    wanted = np.zeros(ID_BITS // 32, np.int64)
-    wanted[found["at"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64)
-    asked = docs.sparkSession.sparkContext.broadcast(wanted)
-
-    def pick(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
-            at = b["place"].to_numpy(np.int64)
-            yield b.loc[(asked.value[at // 32] >> (at % 32)) & 1 == 1, ["doc_id", "text"]]
-    picked = docs.filter("doc_id is not null").select("doc_id", "text", place.alias("place")).mapInPandas(pick, docs.schema)
-    return _map_sets(picked, words, "doc_id long, elements binary", lambda d, s: (d, s.tobytes()))
+    place = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(ID_BITS))
+    marks = ids.select(place.alias("place")).groupBy(F.expr("place div 32").alias("_at")).agg(
+        F.expr("bit_or(shiftleft(1L, cast(place % 32 as int)))").alias("_bits"))
+    return docs.withColumn("_place", place).join(F.broadcast(marks), F.expr("_place div 32 = _at")).filter(
+        "shiftright(_bits, cast(_place % 32 as int)) & 1 = 1").select(*docs.columns)
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose exact sets are alike enough."""
-    sets = stored(_with_elements(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), words), "ngram_join")
-
-    def alike(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
-            ok = []
-            for x, y in zip(b["x"], b["y"]):
-                x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                ok.append(100 * both >= percent * (len(x) + len(y) - both))
-            yield b.loc[ok, ["a", "b"]]
+    """The pairs (a, b) whose exact sets are alike enough.
 
+    Sets of long texts are large, so they are compared row by row, never in batches.
+    """
+    picked = _rows_of(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")))
+    sets = _map_sets(picked, words, "doc_id long, elements array<long>", lambda d, s: (d, s.view(np.int64)))
     side = lambda node, name: sets.select(F.col("doc_id").alias(node), F.col("elements").alias(name))
-    return pairs.join(side("a", "x"), "a").join(side("b", "y"), "b").mapInPandas(alike, "a long, b long")
+    both = F.size(F.array_intersect("x", "y"))
+    return pairs.join(side("a", "x"), "a").join(side("b", "y"), "b").filter(
+        both * (100 + percent) >= (F.size("x") + F.size("y")) * percent).select("a", "b")
 
 
 def _may_link(percent: int) -> Column:
