@@ -9,7 +9,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ["payments", "payment_messages", "decisions", "scored_events", "cases", "case_updates", "account_state",
+TABLES = ["payments", "payment_messages", "decisions", "scored_events", "cases", "case_updates", "account_state", "account_state_days",
           "training_rows"]
 
 
