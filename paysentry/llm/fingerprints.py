@@ -26,26 +26,31 @@ def fingerprints(texts: DataFrame, text_col: str = "text") -> DataFrame:
     """``texts`` with a long ``simhash`` in place of the text, one row for each row.
 
     A null text, an empty one and one without words have the fingerprint 0.
-    The other columns travel with every word up to the first aggregation, so
-    select small ones only.
 
-    Votes are first counted for runs of up to 127 terms, with eight counters
-    in one long, which makes eight sums for each term in place of 64.
+    All votes of a text are counted within its row, so nothing is shuffled.
+    They are first counted for runs of up to 127 terms, with eight counters in
+    one long, which makes eight sums for each term in place of 64.
     """
     other = [c for c in texts.columns if c != text_col]
-    words = texts.select(*other, F.monotonically_increasing_id().alias("_row"),
-                         F.array_remove(F.split(F.coalesce(text_col, F.lit("")), WHITE), "").alias("_words"))
-    terms = words.select("_row", *other, F.posexplode_outer(F.arrays_zip(
-        F.col("_words").alias("a"), F.slice("_words", 2, F.greatest(F.size("_words") - 1, F.lit(0))).alias("b"))).alias("_at", "_term"))
-    hashed = terms.select("_row", *other, F.floor(F.col("_at") / RUN).alias("_run"), F.col("_at").isNotNull().cast("long").alias("_is"),
-                          F.when(F.col("_at").isNotNull(), F.xxhash64("_term.a", "_term.b")).otherwise(0).alias("_hash"))
+    words = texts.select(*other, F.array_remove(F.split(F.coalesce(text_col, F.lit("")), WHITE), "").alias("_words"))
+    hashed = words.select(*other, F.transform("_words", lambda w, i: F.xxhash64(w, F.get("_words", i + 1))).alias("_hashes"))
     eight = F.lit(sum(1 << 8 * i for i in range(8)))
-    runs = hashed.groupBy("_row", *other, "_run").agg(F.sum("_is").alias("_n"), *[
-        F.sum(F.shiftrightunsigned("_hash", b).bitwiseAND(eight)).alias(f"_v{b}") for b in range(8)])
-    votes = [F.sum(F.shiftrightunsigned(f"_v{i % 8}", i - i % 8).bitwiseAND(F.lit(255))).alias(f"_b{i}") for i in range(64)]
-    counted = runs.groupBy("_row", *other).agg(F.sum("_n").alias("_n"), *votes)
-    bits = [F.when(2 * F.col(f"_b{i}") > F.col("_n"), F.lit(1 - 2 * (i == 63) << i)).otherwise(0).cast("long") for i in range(64)]
-    return counted.select(*other, F.aggregate(F.array(*bits), F.lit(0).cast("long"), lambda a, b: a.bitwiseOR(b)).alias("simhash"))
+    zero = F.lit(0).cast("long")
+
+    def packed(at: Column) -> Column:
+        run = F.slice("_hashes", at, F.lit(RUN))
+        add = lambda b: lambda n, h: n + F.shiftrightunsigned(h, b).bitwiseAND(eight)
+        return F.array(*[F.aggregate(run, zero, add(b)) for b in range(8)])
+
+    n = F.size("_hashes")
+    runs = hashed.select(*other, n.alias("_n"), F.when(n > 0, F.transform(F.sequence(F.lit(1), n, F.lit(RUN)), packed)).otherwise(
+        F.array().cast("array<array<long>>")).alias("_runs"))
+
+    def bit(i: int) -> Column:
+        votes = F.aggregate("_runs", zero, lambda n, r: n + F.shiftrightunsigned(r[i % 8], i - i % 8).bitwiseAND(F.lit(255)))
+        return F.when(2 * votes > F.col("_n"), F.lit(1 - 2 * (i == 63) << i)).otherwise(0).cast("long")
+
+    return runs.select(*other, F.aggregate(F.array(*[bit(i) for i in range(64)]), zero, lambda a, b: a.bitwiseOR(b)).alias("simhash"))
 
 
 def likeness(a: Column, b: Column) -> Column:
