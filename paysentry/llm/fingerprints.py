@@ -33,18 +33,16 @@ def fingerprints(texts: DataFrame, text_col: str = "text") -> DataFrame:
     """
     other = [c for c in texts.columns if c != text_col]
     words = texts.select(*other, F.array_remove(F.split(F.coalesce(text_col, F.lit("")), WHITE), "").alias("_words"))
-    hashed = words.select(*other, F.transform("_words", lambda w, i: F.xxhash64(w, F.get("_words", i + 1))).alias("_hashes"))
+    n = F.size("_words")
+    term = lambda i: F.xxhash64(F.get("_words", i), F.get("_words", i + 1))
+    run = lambda at: F.transform(F.sequence(at, F.least(at + RUN, n) - 1), term)
+    hashed = words.select(*other, n.alias("_n"), F.when(n > 0, F.transform(F.sequence(F.lit(0), n - 1, F.lit(RUN)), run)).otherwise(
+        F.array().cast("array<array<long>>")).alias("_hashes"))
     eight = F.lit(sum(1 << 8 * i for i in range(8)))
     zero = F.lit(0).cast("long")
-
-    def packed(at: Column) -> Column:
-        run = F.slice("_hashes", at, F.lit(RUN))
-        add = lambda b: lambda n, h: n + F.shiftrightunsigned(h, b).bitwiseAND(eight)
-        return F.array(*[F.aggregate(run, zero, add(b)) for b in range(8)])
-
-    n = F.size("_hashes")
-    runs = hashed.select(*other, n.alias("_n"), F.when(n > 0, F.transform(F.sequence(F.lit(1), n, F.lit(RUN)), packed)).otherwise(
-        F.array().cast("array<array<long>>")).alias("_runs"))
+    add = lambda b: lambda n, h: n + F.shiftrightunsigned(h, b).bitwiseAND(eight)
+    runs = hashed.select(*other, "_n", F.transform("_hashes", lambda hashes: F.array(*[
+        F.aggregate(hashes, zero, add(b)) for b in range(8)])).alias("_runs"))
 
     def bit(i: int) -> Column:
         votes = F.aggregate("_runs", zero, lambda n, r: n + F.shiftrightunsigned(r[i % 8], i - i % 8).bitwiseAND(F.lit(255)))
