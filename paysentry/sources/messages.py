@@ -27,6 +27,7 @@ FALSE_WORDS = ["no", "n", "off", "false", "f"]
 FIELD_ORDER = ["transaction_id", "account_id", "amount", "currency", "merchant_id", "merchant_mcc", "channel",
                "country_origin", "country_destination", "device_id", "device_age_days", "new_merchant_flag",
                "latitude", "longitude", "timestamp"]
+NUMERIC_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 NUMERIC_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 
 
@@ -42,12 +43,19 @@ class Field:
         self.is_number = self.type.rlike(NUMERIC_TYPE)
         self.is_bool = self.type == "BOOLEAN"
         self.text = F.when(self.is_string, F.try_variant_get(parsed, f"$.{name}", "string"))
-        self.number = F.when(self.is_number | self.is_string, F.try_variant_get(parsed, f"$.{name}", "double"))
+        self.number = F.when(self.is_number | (self.is_string & self.text.rlike(NUMERIC_TEXT)),
+                             F.try_variant_get(parsed, f"$.{name}", "double"))
 
 
 def parse(value: Column) -> tuple[Column, Column, Column]:
-    """(parsed variant, decodes as JSON, is a JSON object)."""
-    parsed = F.try_parse_json(value)
+    """(parsed variant, decodes as JSON, is a JSON object).
+
+    The parser stops after the first value and ignores what follows.  A text
+    is one whole value only if it can stand both in an array and in an object.
+    """
+    in_array = F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))
+    in_object = F.try_parse_json(F.concat(F.lit('{"v":'), value, F.lit("}")))
+    parsed = F.when(in_array.isNotNull() & in_object.isNotNull(), F.try_parse_json(value))
     top = F.schema_of_variant(parsed)
     return parsed, parsed.isNotNull(), F.coalesce(top.startswith("OBJECT"), F.lit(False))
 
