@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from paysentry.schemas import MESSAGE
 from paysentry.sources.messages import decode_for_enrichment
 from paysentry.sources.sinks import write_messages
-from paysentry.streaming.runtime import epoch_path, file_stream, run, write_epoch
+from paysentry.streaming.runtime import epoch_path, file_stream, last_field_counts, run, write_epoch
 
 
 def enrich_stream(messages: DataFrame, out_dir: str, processing_time: str | None = None):
@@ -41,6 +41,7 @@ def enrich_transaction_stream(spark: SparkSession, tables_dir: str, out_dir: str
     """Run the enrichment stream over the topic's files and return everything it enriched."""
     from paysentry.plans.common import output_dir
     out = output_dir(spark, "enrich_transaction_stream", out_dir)
+    last_field_counts(spark)
     source = file_stream(spark, tables_dir, MESSAGE, "payment_messages", max_files_per_trigger)
     enrich_stream(source, out)
     return spark.read.parquet(f"{out}/enriched").drop("epoch")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from paysentry.schemas import MESSAGE, SCORED, column_names
 from paysentry.sources.messages import decode_transactions
 from paysentry.sources.scored_messages import decode_scored
-from paysentry.streaming.runtime import file_stream, run, write_epoch
+from paysentry.streaming.runtime import file_stream, last_field_counts, run, write_epoch
 
 DECODED_COLUMNS = ["partition", "offset", "accepted", "reason", "transaction_id", "account_id", "amount",
                    "currency", "merchant_id", "merchant_mcc", "channel", "country_origin", "country_destination",
@@ -45,6 +45,7 @@ def ingest_payment_messages(spark: SparkSession, tables_dir: str, out_dir: str |
     """Run the ingestion stream over the topic's files; every message with its outcome."""
     from paysentry.plans.common import output_dir
     out = output_dir(spark, "ingest_payment_messages", out_dir)
+    last_field_counts(spark)
     source = file_stream(spark, tables_dir, MESSAGE, "payment_messages", max_files_per_trigger)
     ingest_stream(decode_transactions(source, keep_value=True), out)
     return _outcomes(spark, out, "transactions", DECODED_COLUMNS)
@@ -55,7 +56,7 @@ def ingest_scored_messages(spark: SparkSession, tables_dir: str, out_dir: str |
     """Read the scored topic back into typed scored events; every message with its outcome."""
     from paysentry.plans.common import output_dir
     out = output_dir(spark, "ingest_scored_messages", out_dir)
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")  # of a repeated field the last counts
+    last_field_counts(spark)
     source = file_stream(spark, tables_dir, MESSAGE, "scored_messages", max_files_per_trigger)
     ingest_stream(decode_scored(source), out, "scored_events")
     return _outcomes(spark, out, "scored_events", ["partition", "offset", "accepted", "reason", *column_names(SCORED)])
