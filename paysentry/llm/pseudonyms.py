@@ -23,7 +23,7 @@ FIRST_DAY, DAY_HALVES = "1900-01-01", (250, 292)  # 73,000 days, to 2099-11-12
 # The forms, in the order in which they are tried at each place of a text.
 FORMS = {
     "mail": r"(?<![\w.%+-])[A-Za-z0-9._%+-]{1,64}+@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}",
-    "secret": r"(?:password|passwd|token|secret|api_key)\s?[=:]\s?\"?[^\s\",;]{7,}[A-Za-z0-9]|\bAKIA[0-9A-Z]{16}\b",
+    "secret": r"(?i:password|passwd|token|secret|api_key)\s?[=:]\s?\"?[^\s\",;]{7,}[A-Za-z0-9]|\bAKIA[0-9A-Z]{16}\b",
     "phone": r"\+\d{1,3} ?\(\d{2,4}\) ?\d{2,4}[ -]?\d{3,4}(?!\d)|\+\d{1,3}(?:[ -]?\d{2,4}){3,4}(?!\d)",
     "date": r"(?<![\d.-])(?:\d{4}-\d{2}-\d{2}|\d{2}\.\d{2}\.\d{4}|\d{2}/\d{2}/\d{4})(?![\d-])",
     "address": r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)",
