@@ -31,6 +31,7 @@ FORMS = {
     "card": r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)",
 }
 ANY_FORM = "|".join(f"(?:{p})" for p in FORMS.values())
+ANY_SIGN = "[0-9@=:]|AKIA"  # every value of every form has one of these; most texts have none
 
 
 def _digest(key: str, turn: Column, half: Column) -> Column:
@@ -138,7 +139,7 @@ def pseudonymise(docs: DataFrame, key: str, text_col: str = "text", back: bool =
     text stays null.  ``back`` restores texts that were treated with ``key``.
     """
     text = F.col(text_col)
-    found = F.when(text.rlike("[0-9@=]"), F.regexp_extract_all(text, F.lit(ANY_FORM), 0)).otherwise(F.array().cast("array<string>"))
+    found = F.when(text.rlike(ANY_SIGN), F.regexp_extract_all(text, F.lit(ANY_FORM), 0)).otherwise(F.array().cast("array<string>"))
     values = docs.withColumn("_values", found)
     between = F.split(text, ANY_FORM, -1)
     changed = F.array_join(F.zip_with(between, F.transform("_values", lambda v: pseudonym(v, key, back)),
