@@ -93,12 +93,13 @@ def fit(texts: list[set[str]], labels: np.ndarray, landmarks: int = 200, words:
     """Train on the word sets of labelled texts; returns the weights and the calibration.
 
     ``words`` bounds the clean words that are learned from.  Without texts of
-    both labels every text gets the share of toxic ones as its score.
+    both labels nothing tells toxic words from others, so every text gets the
+    same score, under one half.
     """
     labels = np.asarray(labels, dtype=float)
     toxic = [t for t, y in zip(texts, labels) if y > 0 and t]
     model = {"weights": np.zeros(LETTERS ** 3, np.float32), "bias": 0.0, "slope": 0.0,
-             "offset": float(np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 0.5)))}
+             "offset": float(np.log(0.5 / ((labels == 0).sum() + 1)))}
     clean = pd.Series([w for t, y in zip(texts, labels) if y == 0 for w in t], dtype=object).value_counts()
     if not toxic or not len(clean):
         return model
