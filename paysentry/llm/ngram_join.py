@@ -57,17 +57,22 @@ class Shingler:
 
     def word_hashes(self, text: bytes) -> np.ndarray:
         """A hash for each word of a text in lower case, in order."""
-        found = []
-        while text:
-            cut = len(text)
-            if cut > PIECE:  # cut at white space; a longer word is hashed by its pieces
-                cut = max(text.rfind(c, 0, PIECE) for c in (b" ", b"\n", b"\t", b"\r", b"\v", b"\f")) + 1 or PIECE
-            raw, text = np.frombuffer(text[:cut], np.uint8), text[cut:]
+        found, open_word, size = [], np.empty(0, np.uint64), 0  # the word that the last piece ended in, and its length there
+        for at in range(0, len(text), PIECE):
+            raw = np.frombuffer(text, np.uint8, min(PIECE, len(text) - at), at)
             edge = np.flatnonzero(np.diff(~SPACE[raw], prepend=False, append=False))
             start, end = edge[::2], edge[1::2]
             total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(LETTER[raw] * self.up[:len(raw)], dtype=np.uint64)])
-            found.append(_mixed((total[end] - total[start]) * self.down[start]))
-        return np.concatenate(found) if found else np.empty(0, np.uint64)
+            words, sizes = (total[end] - total[start]) * self.down[start], end - start
+            if size and not SPACE[raw[0]]:  # it goes on
+                words[:1] = open_word + words[:1] * np.uint64(pow(BASE, size, 2**64))
+                sizes[0] += size
+            elif size:
+                found.append(open_word)
+            whole = len(words) - (not SPACE[raw[-1]])
+            found.append(words[:whole])
+            open_word, size = words[whole:], int(sizes[whole:].sum())
+        return _mixed(np.concatenate([*found, open_word]))
 
     def shingles(self, text: str | None) -> np.ndarray:
         """The set of a text; a text with fewer words than a shingle has one element, one without words none."""

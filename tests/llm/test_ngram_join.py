@@ -2,7 +2,7 @@ import random
 import re
 
 from paysentry.llm.components import components
-from paysentry.llm.ngram_join import drop_near_copies, near_copies
+from paysentry.llm.ngram_join import PIECE, Shingler, drop_near_copies, near_copies
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -73,6 +73,14 @@ def test_one_of_each_group_stays_with_all_columns(spark):
     assert {r.doc_id for r in left.collect()} == {2, 9, 7}
 
 
+def test_a_word_of_any_length_is_one_word():
+    long = b"ab" * (PIECE + 5)
+    hashes = Shingler(3).word_hashes
+    for before in (b"", b"one ", b" " * (PIECE - 1), b"x" * PIECE + b" ", b"x" * (PIECE - 1) + b" "):
+        got = hashes(before + long + b" two " + long)
+        assert len(got) == len(before.split()) + 3 and got[-1] == got[-3] == hashes(long)[0] != hashes(long[:-1])[0]
+
+
 def test_no_rows(spark):
     assert near_copies(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
