@@ -203,8 +203,9 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     whole = components(links.union(_verified(more, docs, words, percent)))
     groups = sets.join(whole.withColumnRenamed("id", "rep"), "rep", "left").select(*same, F.coalesce("component", "rep").alias("component_id"))
     slim = found.drop("first")
-    return spread_lookup(slim.filter("n > 0"), groups, same, "doc_id").unionByName(
-        slim.filter("n = 0").withColumn("component_id", F.col("doc_id"))).select(
+    alone = "n = 0 or doc_id is null"
+    return spread_lookup(slim.filter(f"not ({alone})"), groups, same, "doc_id").unionByName(
+        slim.filter(alone).withColumn("component_id", F.col("doc_id"))).select(
         "doc_id", F.col("n").cast("long").alias("n_shingles"), "component_id")
 
 

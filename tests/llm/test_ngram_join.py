@@ -81,6 +81,12 @@ def test_a_word_of_any_length_is_one_word():
         assert len(got) == len(before.split()) + 3 and got[-1] == got[-3] == hashes(long)[0] != hashes(long[:-1])[0]
 
 
+def test_rows_without_an_id_stay(spark):
+    rows = [(None, "of its own kind"), (None, "one two"), (None, None), (4, "one two"), (3, "One two")]
+    got = near_copies(spark.createDataFrame(rows, "doc_id long, text string"), 3, 90).collect()
+    assert sorted(map(str, map(tuple, got))) == sorted(map(str, [(None, 2, None), (None, 1, None), (None, 0, None), (4, 1, 3), (3, 1, 3)]))
+
+
 def test_no_rows(spark):
     assert near_copies(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
