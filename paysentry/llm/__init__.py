@@ -13,4 +13,7 @@ job that reads a folder of tables and applies it to a whole table.
   ngram_join      near copies by shingle-set similarity
   pieces          SentencePiece encoding and decoding
   pseudonyms      format-preserving pseudonyms for personal data
+  whitening       principal components of embeddings with unit variance
+  licenses        licenses named or quoted in texts
+  vector_codes    short codes for embeddings
 """

@@ -25,54 +25,20 @@ from pyspark.sql import functions as F
 
 from paysentry.llm.components import components
 from paysentry.llm.spread import spread_lookup, stored
+from paysentry.llm.words import SPACE, WordHasher, mixed
 from paysentry.sources.tables import read_table
 
 ORDERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], dtype=np.uint64)  # one odd factor for each order
 FREQUENT, MOST_FREQUENT = 5, 4_000_000
-PIECE = 1 << 20
 ID_BITS = 1 << 23
-SPACE = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
-LETTER = np.random.default_rng(1).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
-BASE = 0x5851F42D4C957F2D
 
 
-def _powers(base: int) -> np.ndarray:
-    out = np.full(PIECE + 1, base, np.uint64)
-    out[0] = 1
-    return np.multiply.accumulate(out)
-
-
-def _mixed(x: np.ndarray) -> np.ndarray:
-    """Spread all bits over the whole number."""
-    for factor in (0xFF51AFD7ED558CCD, 0xC4CEB9FE1A85EC53):
-        x = (x ^ (x >> np.uint64(33))) * np.uint64(factor)
-    return x ^ (x >> np.uint64(33))
-
-
-class Shingler:
+class Shingler(WordHasher):
     """Shingle sets as sorted arrays of 64-bit hashes."""
 
     def __init__(self, words: int):
-        self.words, self.up, self.down = words, _powers(BASE), _powers(pow(BASE, -1, 2**64))
-
-    def word_hashes(self, text: bytes) -> np.ndarray:
-        """A hash for each word of a text in lower case, in order."""
-        found, open_word, size = [], np.empty(0, np.uint64), 0  # the word that the last piece ended in, and its length there
-        for at in range(0, len(text), PIECE):
-            raw = np.frombuffer(text, np.uint8, min(PIECE, len(text) - at), at)
-            edge = np.flatnonzero(np.diff(~SPACE[raw], prepend=False, append=False))
-            start, end = edge[::2], edge[1::2]
-            total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(LETTER[raw] * self.up[:len(raw)], dtype=np.uint64)])
-            words, sizes = (total[end] - total[start]) * self.down[start], end - start
-            if size and not SPACE[raw[0]]:  # it goes on
-                words[:1] = open_word + words[:1] * np.uint64(pow(BASE, size, 2**64))
-                sizes[0] += size
-            elif size:
-                found.append(open_word)
-            whole = len(words) - (not SPACE[raw[-1]])
-            found.append(words[:whole])
-            open_word, size = words[whole:], int(sizes[whole:].sum())
-        return _mixed(np.concatenate([*found, open_word]))
+        super().__init__(SPACE)
+        self.words = words
 
     def shingles(self, text: str | None) -> np.ndarray:
         """The set of a text; a text with fewer words than a shingle has one element, one without words none."""
@@ -80,7 +46,7 @@ class Shingler:
         k = min(self.words, len(w))
         if not k:
             return w
-        return np.unique(reduce(lambda h, i: _mixed(h * np.uint64(31) + w[i:len(w) - k + 1 + i]), range(k), np.uint64([k])))
+        return np.unique(reduce(lambda h, i: mixed(h * np.uint64(31) + w[i:len(w) - k + 1 + i]), range(k), np.uint64([k])))
 
 
 def prefix_length(n: int, percent: int) -> int:
@@ -158,7 +124,7 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
 
     def summary(d: int, s: np.ndarray) -> tuple:
         first = np.sort(s * ORDERS[0])[:prefix_length(len(s), percent)] if len(s) else s
-        return d, len(s), int(np.bitwise_xor.reduce(_mixed(s)).astype(np.int64)), int(s.sum(dtype=np.uint64).astype(np.int64)), first.view(np.int64)
+        return d, len(s), int(np.bitwise_xor.reduce(mixed(s)).astype(np.int64)), int(s.sum(dtype=np.uint64).astype(np.int64)), first.view(np.int64)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     found = stored(_map_sets(docs, words, f"doc_id {kind}, n int, d1 long, d2 long, first array<long>", summary), "ngram_join")

@@ -2,7 +2,8 @@ import random
 import re
 
 from paysentry.llm.components import components
-from paysentry.llm.ngram_join import PIECE, Shingler, drop_near_copies, near_copies
+from paysentry.llm.ngram_join import Shingler, drop_near_copies, near_copies
+from paysentry.llm.words import PIECE
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 
