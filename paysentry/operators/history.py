@@ -1,9 +1,8 @@
 """Per-account history over prior rows: run velocity, last position, gap, baseline.
 
 Every row's history depends on the rows of its account before it, ordered by
-arrival time and then transaction id (nulls first)
-
-(amount and coordinates break remaining ties, so the order is total):
+arrival time and then transaction id (nulls first); amount and coordinates break
+remaining ties, so the order is total:
 
 * ``txn_velocity_1h`` - rows earlier in the current run, where a run breaks
   after a gap of more than one hour (exactly one hour continues it); a stored
@@ -16,16 +15,14 @@ arrival time and then transaction id (nulls first)
   else the row's own amount.
 
 Plan.  One account can hold a large share of all rows, and a window
-partitioned by account alone would put all of them into one task.  So the
-scan runs in two levels.  Accounts with more than ``rows_per_slice`` rows are
-cut into contiguous time slices of about that many rows (a size-checked
-broadcast of just those accounts); rows are windowed per (account, slice) in
-a single exchange, and each slice is reduced to a small summary (row count,
-first and last time, length of its trailing run, last located position).  A
-window over the summaries carries runs, times and positions from slice to
-slice exactly, and the carries join back to the rows, which keep their
-partitioning.  With no hot account the slices collapse to one per account and
-the plan is a single exchange on ``account_id``.
+partitioned by account alone would put all of them into one task.  So accounts
+with more than ``rows_per_slice`` rows are cut into slices of about equally many
+rows, by rank and not by time, so that a burst is cut like any other stretch.
+All rows are shuffled once, by account and slice.  Every slice starts from the
+state that its account is in after the slice before: for the first slice, and
+for accounts that aren't cut, that is the stored state.  The states between
+slices come from a short summary of each slice.  Only accounts that are cut need
+summaries, so only their rows are read for them.
 """
 
 from __future__ import annotations
@@ -34,6 +31,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paysentry.functions.geo import haversine_km
+from paysentry.session import run_dir
 
 GAP_MICROS = 60 * 60 * 1_000_000
 MICROS_PER_MINUTE = 60_000_000.0
@@ -41,6 +39,8 @@ HISTORY_COLUMNS = ["txn_velocity_1h", "prev_lat", "prev_lon", "minutes_since_pre
 # Row order within an account: arrival time, then transaction id (missing first);
 # amount and coordinates only break ties between otherwise equal deliveries.
 ORDER_KEYS = ["_t", "_tid", "amount", "latitude", "longitude"]
+SLICE = ["account_id", "_slice"]
+SAMPLED = 64  # rows looked at for each slice
 
 
 def row_order() -> list[Column]:
@@ -52,35 +52,41 @@ def located(lat: Column, lon: Column) -> Column:
     return lat.isNotNull() & (lat != 0) & lon.isNotNull()
 
 
-def has_hot_accounts(tx: DataFrame, rows_per_slice: int) -> bool:
-    """Whether any account holds more than ``rows_per_slice`` rows (one partial aggregate)."""
-    counts = tx.groupBy("account_id").agg(F.count(F.lit(1)).alias("_n"))
-    return counts.filter(F.col("_n") > rows_per_slice).limit(1).count() > 0
-
+def cut_points(tx: DataFrame, time_col: str = "received_at", rows_per_slice: int = 1_000_000) -> DataFrame:
+    """(account_id, cuts) for the accounts with more than about ``rows_per_slice`` rows.
 
-def _with_slices(rows: DataFrame, rows_per_slice: int | None, max_hot_accounts: int) -> tuple[DataFrame, list[str]]:
-    """Add ``_slice`` for accounts above ``rows_per_slice`` rows; return the partition keys.
+    A cut is the order key of the first row of a slice.  Cuts are taken from a
+    sample that has about ``SAMPLED`` rows for each slice, so nothing but the
+    sample is shuffled, and a slice is unlikely to be off by a quarter.  Rows
+    that are equal in all order keys stay in one slice.
 
-    ``rows_per_slice=None`` means the caller knows no account needs slicing.
+    The result is stored, and has at most one cut for ``rows_per_slice`` rows.
+    From the size of its files Spark tells whether it can be broadcast.
     """
-    if rows_per_slice is None:
-        return rows, ["account_id"]
-    per_account = rows.groupBy("account_id").agg(
-        F.count(F.lit(1)).alias("_n"), F.min("_t").alias("_t_min"), F.max("_t").alias("_t_max"))
-    hot = (per_account.filter(F.col("_n") > rows_per_slice)
-           .select("account_id", "_t_min",
-                   F.greatest(F.ceil((F.col("_t_max") - F.col("_t_min") + 1)
-                                     / F.ceil(F.col("_n") / F.lit(rows_per_slice))), F.lit(1)).alias("_width")))
-    n_hot = hot.count()
-    if n_hot == 0:
-        return rows, ["account_id"]
-    # The hot list has at most (rows / rows_per_slice) entries; broadcast it only
-    # when that is small, else let a shuffle join (with skew splitting) attach it.
-    side = F.broadcast(hot) if n_hot <= max_hot_accounts else hot
-    sliced = rows.join(side, "account_id", "left").withColumn(
-        "_slice", F.coalesce(F.floor((F.col("_t") - F.col("_t_min")) / F.col("_width")), F.lit(0)).cast("long")
-    ).drop("_t_min", "_width")
-    return sliced, ["account_id", "_slice"]
+    step = max(rows_per_slice // SAMPLED, 1)
+    every = max(rows_per_slice // step, 1)
+    keys = _prepare(tx, time_col).select("account_id", F.struct(*ORDER_KEYS).alias("cut")).filter(
+        F.pmod(F.xxhash64("account_id", "cut"), F.lit(step)) == 0)
+    ranked = keys.withColumn("rank", F.row_number().over(Window.partitionBy("account_id").orderBy("cut")))
+    cuts = ranked.filter((F.col("rank") > 1) & (F.col("rank") % every == 1 % every)).groupBy("account_id").agg(
+        F.array_sort(F.collect_list("cut")).alias("cuts"))
+    path = run_dir(tx.sparkSession, "account_slices")
+    cuts.write.parquet(path)
+    return tx.sparkSession.read.parquet(path)
+
+
+def _with_slices(rows: DataFrame, cuts: DataFrame) -> DataFrame:
+    """``rows`` dealt by account and ``_slice``: how many cuts lie before a row, or -1 in accounts without cuts."""
+    steps = F.array(*(F.lit(1 << i) for i in reversed(range(24))))  # binary search
+    passed = lambda at: (at <= F.size("cuts")) & (F.get("cuts", at - 1) <= F.struct(*ORDER_KEYS))
+    place = F.aggregate(steps, F.lit(0), lambda at, step: F.when(passed(at + step), at + step).otherwise(at))
+    return rows.join(cuts, "account_id", "left").withColumn(
+        "_slice", F.when(F.col("cuts").isNull(), -1).otherwise(place)).drop("cuts").repartition(*SLICE)
+
+
+def continues(t: Column, before: Column) -> Column:
+    """Whether a row at ``t`` goes on with the run of the row at ``before``."""
+    return F.coalesce(t - before <= GAP_MICROS, F.lit(False))
 
 
 def _state_columns(state: DataFrame | None) -> DataFrame | None:
@@ -93,13 +99,17 @@ def _state_columns(state: DataFrame | None) -> DataFrame | None:
         F.when(F.col("last_lat").isNotNull() & F.col("last_lon").isNotNull(),
                F.struct(F.col("last_lat").alias("lat"), F.col("last_lon").alias("lon"))).alias("_st_loc"),
         F.col("avg_amount_30d").alias("_st_avg"),
-        F.col("txn_velocity_1h").alias("_st_v_raw"),
         F.col("last_lat").alias("_st_lat"),
         F.col("last_lon").alias("_st_lon"),
         F.col("last_txn_ts").alias("_st_ts"),
     )
 
 
+def _no_state() -> dict[str, Column]:
+    types = {"_st_t": "long", "_st_v": "long", "_st_loc": "struct<lat:double,lon:double>", "_st_avg": "double"}
+    return {name: F.lit(None).cast(t) for name, t in types.items()}
+
+
 def _prepare(tx: DataFrame, time_col: str) -> DataFrame:
     return tx.withColumns({
         "_t": F.unix_micros(F.col(time_col)),
@@ -109,122 +119,37 @@ def _prepare(tx: DataFrame, time_col: str) -> DataFrame:
     })
 
 
-def _scan(tx: DataFrame, state: DataFrame | None, time_col: str, rows_per_slice: int | None,
-          max_hot_accounts: int) -> tuple[DataFrame, DataFrame, list[str]]:
-    """(rows with in-slice history, per-slice carries, partition keys)."""
-    rows, keys = _with_slices(_prepare(tx, time_col), rows_per_slice, max_hot_accounts)
-    local, carry = _sliced(rows, state, keys)
-    return local, carry, keys
-
-
-def _sliced(rows: DataFrame, state: DataFrame | None, keys: list[str]) -> tuple[DataFrame, DataFrame]:
-    """Window per (account, slice), reduce slices to summaries, carry across slices."""
-    w = Window.partitionBy(*keys).orderBy(*row_order())
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
-    local = rows.withColumns({
-        "_rn": F.row_number().over(w),
-        "_prev_t_local": F.lag("_t").over(w),
-        "_prev_loc_local": F.last("_loc", ignorenulls=True).over(before),
-    })
-    local = local.withColumn(
-        "_start_rn",
-        F.max(F.when((F.col("_rn") == 1) | ((F.col("_t") - F.col("_prev_t_local")) > GAP_MICROS), F.col("_rn")))
-        .over(running),
-    )
-
-    summary = local.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.min("_t").alias("_first_t"),
-        F.max("_t").alias("_last_t"),
-        F.max("_start_rn").alias("_last_start"),
-        F.max_by("_loc", F.when(F.col("_loc").isNotNull(), F.struct(*ORDER_KEYS))).alias("_slice_loc"),
-    ).withColumns({
-        "_tail": F.col("_n") - F.col("_last_start") + 1,
-        "_has_break": F.col("_last_start") > 1,
-    })
-    if "_slice" not in keys:
-        summary = summary.withColumn("_slice", F.lit(0).cast("long"))
-
-    st = _state_columns(state)
-    if st is not None:
-        summary = summary.join(st, "account_id", "left")
-    else:
-        summary = summary.withColumns({
-            "_st_t": F.lit(None).cast("long"), "_st_v": F.lit(0).cast("long"),
-            "_st_loc": F.lit(None).cast("struct<lat:double,lon:double>"), "_st_avg": F.lit(None).cast("double"),
-        })
+def _slice_states(rows: DataFrame, state: DataFrame | None) -> DataFrame:
+    """For each slice, the account's state before it (``_st_...``) and after it (``_run_end``, ``_last_t``, ``_end_loc``)."""
+    w = Window.partitionBy(*SLICE).orderBy(*row_order())
+    local = rows.select(*SLICE, *ORDER_KEYS, "_loc").withColumns({
+        "_rn": F.row_number().over(w), "_gap": F.col("_t") - F.lag("_t").over(w)})
+    summary = local.groupBy(*SLICE).agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_t").alias("_first_t"), F.max("_t").alias("_last_t"),
+        F.max(F.when(F.col("_gap") > GAP_MICROS, F.col("_rn"))).alias("_last_start"),  # null: one run all through
+        F.max_by("_loc", F.when(F.col("_loc").isNotNull(), F.struct(*ORDER_KEYS))).alias("_slice_loc"))
+    stored = _state_columns(state)
+    summary = summary.join(stored, "account_id", "left") if stored is not None else summary.withColumns(_no_state())
 
     wa = Window.partitionBy("account_id").orderBy("_slice")
-    carry = summary.withColumns({
-        "_k": F.row_number().over(wa),
-        "_lag_last_t": F.lag("_last_t").over(wa),
-        "_loc_before": F.last("_slice_loc", ignorenulls=True).over(wa.rowsBetween(Window.unboundedPreceding, -1)),
-        "_loc_through": F.last("_slice_loc", ignorenulls=True).over(
-            wa.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
-    })
-    carry = carry.withColumn("_prev_last", F.when(F.col("_k") == 1, F.col("_st_t")).otherwise(F.col("_lag_last_t")))
-    carry = carry.withColumn(
-        "_connect",
-        F.coalesce(F.col("_prev_last").isNotNull() & ((F.col("_first_t") - F.col("_prev_last")) <= GAP_MICROS),
-                   F.lit(False)),
-    )
-    carry = carry.withColumn(
-        "_grp", F.sum((F.col("_has_break") | ~F.col("_connect")).cast("long"))
-        .over(wa.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    wg = Window.partitionBy("account_id", "_grp").orderBy("_slice").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    carry = carry.withColumn(
-        "_run_end", F.sum("_tail").over(wg) + F.when(F.col("_grp") == 0, F.col("_st_v")).otherwise(F.lit(0)))
-    carry = carry.withColumn(
-        "_carry",
-        F.when(F.col("_connect"),
-               F.when(F.col("_k") == 1, F.col("_st_v")).otherwise(F.lag("_run_end").over(wa)))
-        .otherwise(F.lit(0)),
-    ).withColumns({
-        "_carry_loc": F.coalesce(F.col("_loc_before"), F.col("_st_loc")),
-        "_end_loc": F.coalesce(F.col("_loc_through"), F.col("_st_loc")),
-    })
-    return local, carry
-
-
-def _direct(rows: DataFrame, state: DataFrame | None) -> DataFrame:
-    """History when every account fits one task: one exchange on account_id.
-
-    The stored state is joined to the rows first; the window then reuses the
-    join's partitioning, so the rows are shuffled once.
-    """
-    st = _state_columns(state)
-    if st is not None:
-        rows = rows.join(st.drop("_st_v_raw", "_st_lat", "_st_lon", "_st_ts"), "account_id", "left")
-    else:
-        rows = rows.withColumns({
-            "_st_t": F.lit(None).cast("long"), "_st_v": F.lit(0).cast("long"),
-            "_st_loc": F.lit(None).cast("struct<lat:double,lon:double>"), "_st_avg": F.lit(None).cast("double")})
-    w = Window.partitionBy("account_id").orderBy(*row_order())
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = rows.withColumns({
-        "_rn": F.row_number().over(w),
-        "_prev_t_local": F.lag("_t").over(w),
-        "_prev_loc_local": F.last("_loc", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1)),
-        "_first_t": F.first("_t").over(running),
-    })
-    local = local.withColumn(
-        "_start_rn",
-        F.max(F.when((F.col("_rn") == 1) | ((F.col("_t") - F.col("_prev_t_local")) > GAP_MICROS), F.col("_rn")))
-        .over(running))
-    connect = F.coalesce(F.col("_st_t").isNotNull() & ((F.col("_first_t") - F.col("_st_t")) <= GAP_MICROS),
-                         F.lit(False))
-    return local.withColumns({
-        "_carry": F.when(connect, F.col("_st_v")).otherwise(F.lit(0)),
-        "_carry_loc": F.col("_st_loc"),
-        "_prev_last": F.col("_st_t"),
-    })
+    through = wa.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    chain = summary.withColumns({
+        "_before_t": F.coalesce(F.lag("_last_t").over(wa), "_st_t"),
+        "_end_loc": F.coalesce(F.last("_slice_loc", ignorenulls=True).over(through), "_st_loc")})
+    # Slices that one run passes through form a stretch; the run's length is the sum of what it has of each.
+    breaks = F.col("_last_start").isNotNull() | ~continues(F.col("_first_t"), F.col("_before_t"))
+    chain = chain.withColumn("_stretch", F.sum(breaks.cast("long")).over(through))
+    ws = Window.partitionBy("account_id", "_stretch").orderBy("_slice").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    chain = chain.withColumn("_run_end", F.sum(F.col("_n") - F.coalesce("_last_start", F.lit(1)) + 1).over(ws)
+                             + F.when(F.col("_stretch") == 0, F.coalesce("_st_v", F.lit(0))).otherwise(0))
+    is_first = F.row_number().over(wa) == 1
+    before = lambda own, stored: F.when(is_first, F.col(stored)).otherwise(F.lag(own).over(wa)).alias(stored)
+    return chain.select(*SLICE, "_run_end", "_last_t", "_end_loc", before("_last_t", "_st_t"), before("_run_end", "_st_v"),
+                        before("_end_loc", "_st_loc"), "_st_avg")
 
 
 def account_history(tx: DataFrame, state: DataFrame | None = None, *, time_col: str = "received_at",
-                    rows_per_slice: int | None = 1_000_000, max_hot_accounts: int = 100_000,
-                    enabled: bool = True) -> DataFrame:
+                    rows_per_slice: int = 1_000_000, enabled: bool = True) -> DataFrame:
     """``tx`` with the history columns added (see the module docstring).
 
     ``tx`` needs account_id, transaction_id, latitude, longitude, amount and
@@ -238,26 +163,27 @@ def account_history(tx: DataFrame, state: DataFrame | None = None, *, time_col:
             "txn_velocity_1h": F.lit(1), "prev_lat": F.lit(None).cast("double"),
             "prev_lon": F.lit(None).cast("double"), "minutes_since_prev": F.lit(None).cast("double"),
             "baseline_amount": F.col("amount").cast("double")})
-    rows = _prepare(tx, time_col)
-    sliced, keys = _with_slices(rows, rows_per_slice, max_hot_accounts)
-    if keys == ["account_id"]:
-        out = _direct(rows, state)
-    else:
-        local, carry = _sliced(sliced, state, keys)
-        carry_cols = carry.select(*keys, "_carry", "_carry_loc", "_prev_last", "_st_avg")
-        out = local.join(carry_cols, keys, "inner")
-    prev_t = F.when(F.col("_rn") == 1, F.col("_prev_last")).otherwise(F.col("_prev_t_local"))
-    prev_loc = F.coalesce(F.col("_prev_loc_local"), F.col("_carry_loc"))
-    idx = F.col("_rn") - F.col("_start_rn")
-    out = out.withColumns({
-        "txn_velocity_1h": F.when(F.col("_start_rn") == 1, F.col("_carry") + idx).otherwise(idx).cast("int"),
-        "prev_lat": prev_loc.getField("lat"),
-        "prev_lon": prev_loc.getField("lon"),
-        "minutes_since_prev": (F.col("_t") - prev_t) / F.lit(MICROS_PER_MINUTE),
-        "baseline_amount": F.when(F.col("_st_avg").isNotNull() & (F.col("_st_avg") != 0), F.col("_st_avg"))
-        .otherwise(F.col("amount")),
+    rows = _with_slices(_prepare(tx, time_col), cut_points(tx, time_col, rows_per_slice))
+    entering = ["_st_t", "_st_v", "_st_loc", "_st_avg"]
+    states = _slice_states(rows.filter("_slice >= 0"), state).select(*SLICE, *entering)
+    if state is not None:
+        states = states.unionByName(_state_columns(state).select("account_id", F.lit(-1).alias("_slice"), *entering))
+    w = Window.partitionBy(*SLICE).orderBy(*row_order())
+    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    out = rows.join(states, SLICE, "left").withColumns({
+        "_rn": F.row_number().over(w),
+        "_prev_t": F.coalesce(F.lag("_t").over(w), "_st_t"),
+        "_prev_loc": F.coalesce(F.last("_loc", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1)), "_st_loc"),
     })
-    return out.select(*tx.columns, *HISTORY_COLUMNS)
+    # Number of the row that starts the current run; none while the run is older than the slice.
+    out = out.withColumn("_start", F.max(F.when(~continues(F.col("_t"), F.col("_prev_t")), F.col("_rn"))).over(running))
+    velocity = F.coalesce(F.col("_rn") - F.col("_start"), F.col("_rn") - 1 + F.col("_st_v"))
+    return out.select(
+        *tx.columns, velocity.cast("int").alias("txn_velocity_1h"),
+        F.col("_prev_loc.lat").alias("prev_lat"), F.col("_prev_loc.lon").alias("prev_lon"),
+        ((F.col("_t") - F.col("_prev_t")) / F.lit(MICROS_PER_MINUTE)).alias("minutes_since_prev"),
+        F.when(F.col("_st_avg").isNotNull() & (F.col("_st_avg") != 0), F.col("_st_avg")).otherwise(F.col("amount")).alias(
+            "baseline_amount"))
 
 
 def travel_distance() -> Column:
@@ -266,35 +192,25 @@ def travel_distance() -> Column:
 
 
 def account_snapshot(tx: DataFrame, state: DataFrame | None, as_of: Column, *, time_col: str = "received_at",
-                     rows_per_slice: int | None = 1_000_000, max_hot_accounts: int = 100_000) -> DataFrame:
+                     rows_per_slice: int = 1_000_000, cuts: DataFrame | None = None) -> DataFrame:
     """Per-account history state after all rows of ``tx``, seeded by ``state``.
 
-    Computed from the per-slice carries only, never from the rows again.  The
-    run length is reported as 0 once the last time is more than an hour
+    The run length is reported as 0 once the last time is more than an hour
     before ``as_of``.  Accounts only in ``state`` keep their stored values
-    under the same expiry rule.
+    under the same expiry rule.  Pass the ``cut_points`` of a larger table in
+    ``cuts`` to use them for each of its parts.
     """
-    _, carry, _ = _scan(tx, state, time_col, rows_per_slice, max_hot_accounts)
-    last = carry.groupBy("account_id").agg(
-        F.max_by(F.struct(
-            F.col("_run_end").alias("run"),
-            F.col("_last_t").alias("t"),
-            F.col("_end_loc").alias("loc"),
-        ), F.col("_slice")).alias("s"))
-    seen = last.select(
-        "account_id",
-        F.col("s.run").alias("_run"),
-        F.timestamp_micros(F.col("s.t")).alias("_ts"),
-        F.col("s.loc").alias("_loc"),
-    )
+    cuts = cut_points(tx, time_col, rows_per_slice) if cuts is None else cuts
+    states = _slice_states(_with_slices(_prepare(tx, time_col), cuts), state)
+    last = states.groupBy("account_id").agg(F.max_by(F.struct("_run_end", "_last_t", "_end_loc"), "_slice").alias("s"))
+    seen = last.select("account_id", F.col("s._run_end").alias("_run"), F.timestamp_micros("s._last_t").alias("_ts"),
+                       F.col("s._end_loc").alias("_loc"))
     st = _state_columns(state)
     if st is not None:
         merged = seen.join(st, "account_id", "full_outer")
     else:
-        merged = seen.withColumns({"_st_v": F.lit(None).cast("long"), "_st_lat": F.lit(None).cast("double"),
-                                   "_st_lon": F.lit(None).cast("double"), "_st_ts": F.lit(None).cast("timestamp"),
-                                   "_st_avg": F.lit(None).cast("double"), "_st_loc": F.lit(None).cast(
-                                       "struct<lat:double,lon:double>")})
+        merged = seen.withColumns(_no_state() | {"_st_lat": F.lit(None).cast("double"), "_st_lon": F.lit(None).cast("double"),
+                                                "_st_ts": F.lit(None).cast("timestamp")})
     has_rows = F.col("_ts").isNotNull()
     last_ts = F.when(has_rows, F.col("_ts")).otherwise(F.col("_st_ts"))
     run = F.when(has_rows, F.col("_run")).otherwise(F.coalesce(F.col("_st_v"), F.lit(0)))

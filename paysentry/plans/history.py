@@ -12,7 +12,7 @@ from paysentry.operators.features import amount_zscore as zscore
 from paysentry.operators.features import build_features as features
 from paysentry.operators.features import calendar_features
 from paysentry.operators.history import account_snapshot as snapshot
-from paysentry.operators.history import has_hot_accounts
+from paysentry.operators.history import cut_points
 from paysentry.operators.history import travel_distance as distance
 from paysentry.operators.rules import high_velocity, impossible_travel
 from paysentry.plans.common import (KEY_COLS, account_state, history, output_dir, ruled, scorable_payments,
@@ -20,8 +20,6 @@ from paysentry.plans.common import (KEY_COLS, account_state, history, output_dir
 from paysentry.schemas import FEATURES
 from paysentry.sources.sinks import table_exists
 
-ROWS_PER_SLICE = 1_000_000
-
 
 def account_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history(spark, tables_dir).select(
@@ -114,15 +112,14 @@ def account_state_incremental(spark: SparkSession, tables_dir: str, out_dir: str
         return spark.createDataFrame([], "day date, account_id string, txn_velocity_1h int, last_lat double, "
                                          "last_lon double, last_txn_ts timestamp, avg_amount_30d double")
     state = account_state(spark, tables_dir)
-    # One check over all days: if no account is hot overall, none is on any day.
-    per_day_slices = ROWS_PER_SLICE if has_hot_accounts(tx, ROWS_PER_SLICE) else None
+    cuts = cut_points(tx)  # good for every day: a day's part of a slice isn't larger than the slice
     day = bounds["lo"]
     while day <= bounds["hi"]:
         path = f"{out}/state/day={day.isoformat()}"
         if not table_exists(spark, f"{path}/_SUCCESS"):
             midnight, next_midnight = (F.lit(dt.datetime.combine(day + dt.timedelta(days=i), dt.time(), dt.timezone.utc)) for i in (0, 1))
             rows = tx.filter((F.col("received_at") >= midnight) & (F.col("received_at") < next_midnight))
-            snapshot(rows, state, next_midnight, rows_per_slice=per_day_slices).write.mode("overwrite").parquet(path)
+            snapshot(rows, state, next_midnight, cuts=cuts).write.mode("overwrite").parquet(path)
         state = spark.read.parquet(path)
         day += dt.timedelta(days=1)
     days = spark.read.parquet(f"{out}/state")
