@@ -80,7 +80,8 @@ def parse(written: str) -> Iterator[tuple[str | None, str, int, int]]:
 
 
 def _in_order(rows: DataFrame, *order: str) -> DataFrame:
-    return rows.repartition("conv_id").sortWithinPartitions("conv_id", *order)
+    """Rows by conversation.  Ids travel through Python as text, so that none is rounded."""
+    return rows.withColumn("conv_id", F.col("conv_id").cast("string")).repartition("conv_id").sortWithinPartitions("conv_id", *order)
 
 
 def format_conversations(turns: DataFrame) -> DataFrame:
@@ -95,7 +96,6 @@ def format_conversations(turns: DataFrame) -> DataFrame:
         now, segment, parts, loss, size, done = None, 0, [], [], 0, []
         for b in batches:
             for conv, role, text in zip(b["conv_id"], b["role"], b["text"]):
-                conv = None if pd.isna(conv) else int(conv)
                 if parts and (conv != now or size > SEGMENT_CHARS):
                     done.append((now, segment, "".join(parts), loss))
                     segment, parts, loss, size = segment + 1, [], [], 0
@@ -106,12 +106,13 @@ def format_conversations(turns: DataFrame) -> DataFrame:
                     loss.append([size + 4, size + len(written) - 6])
                 parts.append(written)
                 size += len(written)
-            yield pd.DataFrame(done, columns=["conv_id", "segment", "text", "loss"]).astype({"conv_id": "Int64"})
+            yield pd.DataFrame(done, columns=["conv_id", "segment", "text", "loss"])
             done = []
         if parts:
-            yield pd.DataFrame([(now, segment, "".join(parts), loss)], columns=["conv_id", "segment", "text", "loss"]).astype({"conv_id": "Int64"})
+            yield pd.DataFrame([(now, segment, "".join(parts), loss)], columns=["conv_id", "segment", "text", "loss"])
     return _in_order(turns.select("conv_id", "turn", "role", "text"), "turn", "role", "text").mapInPandas(
-        run, "conv_id long, segment long, text string, loss array<array<long>>")
+        run, "conv_id string, segment long, text string, loss array<array<long>>").withColumn(
+        "conv_id", F.col("conv_id").cast(turns.schema["conv_id"].dataType))
 
 
 def conversation_digests(segments: DataFrame) -> DataFrame:
@@ -128,7 +129,6 @@ def conversation_digests(segments: DataFrame) -> DataFrame:
         result = lambda: (now, state[0], state[1].hexdigest(), state[2], state[3].hexdigest(), state[4])
         for b in batches:
             for conv, text, loss in zip(b["conv_id"], b["text"], b["loss"]):
-                conv = None if pd.isna(conv) else int(conv)
                 if state is None or conv != now:
                     if state:
                         done.append(result())
@@ -141,9 +141,10 @@ def conversation_digests(segments: DataFrame) -> DataFrame:
                     state[2] += len(said)
                     state[3].update(said.encode("utf-8", "replace"))
                 state[4] += len(text)
-            yield pd.DataFrame(done, columns=columns).astype({"conv_id": "Int64"})
+            yield pd.DataFrame(done, columns=columns)
             done = []
         if state:
-            yield pd.DataFrame([result()], columns=columns).astype({"conv_id": "Int64"})
+            yield pd.DataFrame([result()], columns=columns)
     return _in_order(segments, "segment").mapInPandas(
-        run, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long")
+        run, "conv_id string, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long").withColumn(
+        "conv_id", F.col("conv_id").cast(segments.schema["conv_id"].dataType))

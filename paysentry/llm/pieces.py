@@ -152,8 +152,9 @@ def decode(docs: DataFrame, table: PieceTable) -> DataFrame:
 
 def tokenised(docs: DataFrame, table: PieceTable) -> DataFrame:
     """doc_id, ``ids``, their number, and whether they decode to the text again."""
-    both = decode(encode(docs.select("doc_id", "text"), table), table)
-    return both.select("doc_id", "ids", F.size("ids").alias("n_tokens"), (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("restored"))
+    # Ids travel through Python as text, so that none is rounded.
+    both = decode(encode(docs.select(F.col("doc_id").cast("string"), "text"), table), table)
+    return both.select(F.col("doc_id").cast(docs.schema["doc_id"].dataType).alias("doc_id"), "ids", F.size("ids").alias("n_tokens"), (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("restored"))
 
 
 def default_table(model: str | None = None) -> PieceTable:

@@ -43,10 +43,10 @@ def statistics(text: str | None) -> list[float]:
 
 def document_statistics(docs: DataFrame) -> DataFrame:
     """(doc_id, x) with the statistics of each text."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
-            yield pd.DataFrame({"doc_id": b["doc_id"], "x": [statistics(t) for t in b["text"]]})
-    return docs.select("doc_id", "text").mapInPandas(run, docs.select("doc_id", F.array(F.lit(0.0)).alias("x")).schema)
+    def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            yield pd.Series([statistics(t) for t in texts], dtype=object)
+    return docs.select("doc_id", F.pandas_udf(run, "array<double>")("text").alias("x"))
 
 
 def fourier(x: np.ndarray, model: dict) -> np.ndarray:
@@ -98,12 +98,11 @@ def train(known: DataFrame) -> dict:
 
 def score(stats: DataFrame, model: dict) -> DataFrame:
     """(doc_id, score) for each row of ``stats`` (doc_id, x)."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
-            if len(b):
-                yield pd.DataFrame({"doc_id": b["doc_id"], "score": np.interp(
-                    fourier(np.stack(b["x"]), model) @ model["weights"], model["at"], model["share"])})
-    return stats.mapInPandas(run, stats.select("doc_id", F.lit(0.0).alias("score")).schema)
+    def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for x in batches:
+            raw = fourier(np.stack(x), model) @ model["weights"] if len(x) else []
+            yield pd.Series(np.interp(raw, model["at"], model["share"]))
+    return stats.select("doc_id", F.pandas_udf(run, "double")("x").alias("score"))
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
