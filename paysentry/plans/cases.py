@@ -11,7 +11,9 @@ from paysentry.operators.metrics import case_stats as stats
 from paysentry.plans.common import counts_by, output_dir, written
 from paysentry.schemas import CASE, column_names
 from paysentry.sources.messages import decode_for_enrichment
+from paysentry.sources.sinks import append_run, with_appended
 from paysentry.sources.tables import read_table
+from paysentry.streaming.runtime import last_field_counts
 
 
 def _cases(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -66,17 +68,37 @@ def case_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def open_cases(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Open cases for newly flagged transactions, append them, count them per decision."""
+    """Open cases for newly flagged transactions and count them per decision; returns the cases that this run opened.
+
+    New cases go to ``out_dir/cases``, one folder for each run, so the stored
+    table isn't copied.  A repeated run opens none.
+    """
     out = output_dir(spark, "open_cases", out_dir)
-    target = f"{out}/cases"
-    from paysentry.sources.sinks import table_exists
-    if not table_exists(spark, target):
-        _cases(spark, tables_dir).write.mode("overwrite").parquet(target)
-    scored = read_table(spark, tables_dir, "scored_events")
-    new_cases = written(ops.open_cases(scored, spark.read.parquet(target)), f"{out}/opened")
-    new_cases.write.mode("append").parquet(target)
-    counts_by(new_cases, "cases_created", "decision").write.mode("overwrite").parquet(f"{out}/created_counts")
-    return new_cases
+    known = with_appended(_cases(spark, tables_dir).select(*column_names(CASE)), f"{out}/cases")
+    opened = append_run(ops.open_cases(read_table(spark, tables_dir, "scored_events"), known), f"{out}/cases")
+    counts_by(opened, "cases_created", "decision").write.mode("overwrite").parquet(f"{out}/created_counts")
+    return opened
+
+
+def fraud_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payment volume, confirmed fraud and how much of it was blocked, per currency.
+
+    Each currency has a row for each channel and country, for each channel, for
+    each country and in total.  Columns that a level doesn't use are null.
+    """
+    fraud = current(spark, tables_dir).filter("status = 'CLOSED_FRAUD'").select("transaction_id").distinct().withColumn("fraud", F.lit(True))
+    upper = [F.upper(c).alias(c) for c in ("currency", "channel", "country_destination")]
+    rows = read_table(spark, tables_dir, "decisions").join(fraud, "transaction_id", "left").select(
+        *upper, "amount", F.col("fraud").isNotNull().alias("fraud"), (F.col("decision") == "BLOCK").alias("blocked"))
+    total = lambda wanted: F.coalesce(F.sum(F.when(wanted, F.col("amount"))), F.lit(0)).cast("decimal(25,2)")
+    by = [F.col(c) for c in ("currency", "channel", "country_destination")]
+    sums = rows.groupingSets([by, by[:2], [by[0], by[2]], by[:1]], *by).agg(
+        F.grouping_id().alias("unused"), F.count(F.lit(1)).alias("transactions"), total(F.lit(True)).alias("amount"),
+        F.count_if("fraud").alias("fraud_transactions"), total(F.col("fraud")).alias("fraud_amount"),
+        total(F.col("fraud") & F.col("blocked")).alias("blocked_fraud_amount"))
+    levels = F.array(*map(F.lit, ["CHANNEL_COUNTRY", "CHANNEL", "COUNTRY", "TOTAL"]))
+    return sums.select("currency", F.get(levels, F.col("unused").cast("int")).alias("level"), "channel", "country_destination", "transactions",
+                       "amount", "fraud_transactions", "fraud_amount", "blocked_fraud_amount")
 
 
 def verdict_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -91,14 +113,15 @@ def verdict_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def processing_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages enriched, enrichment errors, cases created per decision, updates applied per status."""
-    decoded = decode_for_enrichment(read_table(spark, tables_dir, "payment_messages"))
-    enriched = counts_by(decoded.filter("enrichable"), "enriched", None)
-    errors = counts_by(decoded.filter(F.col("is_json") & ~F.col("enrichable")), "enrichment_errors", None)
+    last_field_counts(spark)
+    outcome = F.when(F.col("enrichable"), "enriched").when(F.col("is_json"), "enrichment_errors")
+    decoded = decode_for_enrichment(read_table(spark, tables_dir, "payment_messages")).groupBy(outcome.alias("counter")).agg(
+        F.lit("").alias("label"), F.count(F.lit(1)).alias("value")).filter("counter is not null")
     cases, updates = _cases(spark, tables_dir), _updates(spark, tables_dir)
     created = counts_by(ops.open_cases(read_table(spark, tables_dir, "scored_events"), cases), "cases_created",
                         "decision")
     applied = counts_by(ops.accepted_updates(updates, cases), "case_updates", "status")
-    out = enriched.unionByName(errors).unionByName(created).unionByName(applied)
+    out = decoded.unionByName(created).unionByName(applied)
     return out.filter(F.col("value") > 0)
 
 
@@ -124,6 +147,18 @@ FROM cases c LEFT JOIN last_status s USING (case_id) LEFT JOIN last_notes n USIN
 
 APPLY_CASE_UPDATES_SQL = CURRENT_CASES_SQL
 
+FRAUD_REPORT_SQL = f"""
+WITH fraud AS (SELECT DISTINCT transaction_id FROM ({CURRENT_CASES_SQL}) WHERE status = 'CLOSED_FRAUD'),
+d AS (SELECT upper(currency) AS currency, upper(channel) AS channel, upper(country_destination) AS country_destination,
+             amount, decision, transaction_id IN (SELECT transaction_id FROM fraud) AS is_fraud FROM decisions)
+SELECT currency, CASE grouping(channel, country_destination) WHEN 0 THEN 'CHANNEL_COUNTRY' WHEN 1 THEN 'CHANNEL'
+                      WHEN 2 THEN 'COUNTRY' ELSE 'TOTAL' END AS level,
+       channel, country_destination, count(*) AS transactions, sum(amount) AS amount,
+       count(*) FILTER (is_fraud) AS fraud_transactions, coalesce(sum(amount) FILTER (is_fraud), 0) AS fraud_amount,
+       coalesce(sum(amount) FILTER (is_fraud AND decision = 'BLOCK'), 0) AS blocked_fraud_amount
+FROM d GROUP BY GROUPING SETS ((currency, channel, country_destination), (currency, channel), (currency, country_destination), (currency))
+"""
+
 VALIDATE_CASE_UPDATES_SQL = """
 SELECT u.case_id, u.status, u.analyst_notes, u.updated_at, u.update_seq,
        CASE WHEN u.status IS NULL OR u.status NOT IN ('OPEN', 'INVESTIGATING', 'CLOSED_FRAUD', 'CLOSED_FALSE_POSITIVE')

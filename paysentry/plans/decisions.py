@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from paysentry.operators import metrics, windows
 from paysentry.plans.common import output_dir, written
-from paysentry.sources.sinks import decisions_to_append, encode_messages, write_messages
+from paysentry.schemas import DECISION, column_names
+from paysentry.sources.sinks import (append_run, decisions_to_append, encode_messages, unstorable, with_appended, write_messages,
+                                     write_problems)
 from paysentry.sources.tables import read_table
 
 
@@ -101,21 +103,31 @@ def account_risk_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def persist_decisions(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Append newly scored records to a decision table idempotently.
+    """Append newly scored records to the stored decisions; returns the rows that this run added.
 
-    The target starts as a copy of the stored decisions under ``out_dir``;
-    the rows to append are computed against it, appended, and returned.  A
-    rerun against the grown table finds nothing new.
+    Appended rows go to ``out_dir/decisions``, one folder for each run, so the
+    stored table isn't copied.  Records that can't be stored go to
+    ``out_dir/unstorable`` with what is wrong.  A repeated run adds nothing.
     """
     out = output_dir(spark, "persist_decisions", out_dir)
-    target = f"{out}/decisions"
-    from paysentry.sources.sinks import table_exists
-    if not table_exists(spark, target):
-        _decisions(spark, tables_dir).write.mode("overwrite").parquet(target)
     scored = read_table(spark, tables_dir, "scored_events")
-    new_rows = written(decisions_to_append(scored, spark.read.parquet(target)), f"{out}/appended")
-    new_rows.write.mode("append").parquet(target)
-    return new_rows
+    unstorable(scored).write.mode("overwrite").parquet(f"{out}/unstorable")
+    known = with_appended(_decisions(spark, tables_dir).select(*column_names(DECISION)), f"{out}/decisions")
+    return append_run(decisions_to_append(scored, known), f"{out}/decisions")
+
+
+def failed_decision_writes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scored records that the decision table can't take, a row for each field at fault.
+
+    ``lost`` tells whether the transaction is left without any stored decision:
+    neither stored before nor scored another time in a form that can be stored.
+    """
+    scored = read_table(spark, tables_dir, "scored_events").withColumn("problems", write_problems())
+    kept = scored.filter(F.size("problems") == 0).select("transaction_id").union(
+        _decisions(spark, tables_dir).select("transaction_id")).distinct().withColumn("kept", F.lit(True))
+    return scored.select("partition", "offset", "transaction_id", F.explode("problems").alias("p")).join(
+        kept, "transaction_id", "left").select(
+        "partition", "offset", "transaction_id", "p.field", "p.problem", F.col("kept").isNull().alias("lost"))
 
 
 def publish_scored_events(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

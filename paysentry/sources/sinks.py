@@ -1,12 +1,17 @@
 """Sinks: idempotent appends to the decision and case tables, JSON messages.
 
-Idempotence without MERGE: the rows to append are computed with an anti join
-against the target, and appends happen once per run.  This is safe with a
-single writer per table, which is how the jobs are scheduled.
+An append is a run of its own: new rows go to a folder beside the stored table,
+which is never copied.  Spark writes the folder's ``_SUCCESS`` file last, and
+readers take only runs that have one.  So a run that was stopped halfway leaves
+nothing that counts, and is simply repeated.  What is new is found with an anti
+join against the table and all earlier runs; this is safe with a single writer
+for each table.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,25 +23,35 @@ JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"
 JSON_OPTIONS = {"timestampFormat": JSON_TIMESTAMP_FORMAT, "ignoreNullFields": "false"}
 
 
-def storable_amount() -> Column:
-    """The amount as the stored tables hold it, rounded half up; null when it is too large for them."""
-    return F.round(F.col("amount").cast("double"), 2).try_cast("decimal(15,2)")
+# Precision and scale of the stored numbers.
+STORED_NUMBERS = {"amount": (15, 2), "score": (5, 4), "processing_time_ms": (8, 3)}
+REQUIRED = ["account_id", "amount"]
+
+
+def stored_number(name: str) -> Column:
+    """A number as the decision table holds it, rounded half up; null when it can't."""
+    precision, scale = STORED_NUMBERS[name]
+    return F.round(F.col(name).cast("double"), scale).try_cast(f"decimal({precision},{scale})")
+
+
+def write_problems() -> Column:
+    """What keeps a scored record from being stored: an array of (field, problem), empty for good records."""
+    problem = lambda name, text, wrong: F.when(wrong, F.struct(F.lit(name).alias("field"), F.lit(text).alias("problem")))
+    return F.array_compact(F.array(
+        *(problem(n, "MISSING", F.col(n).isNull()) for n in REQUIRED),
+        *(problem(n, "OUT_OF_RANGE", F.col(n).isNotNull() & stored_number(n).isNull()) for n in STORED_NUMBERS)))
 
 
 def unstorable(scored: DataFrame) -> DataFrame:
-    """Scored records that the decision table can't hold, each with a ``reject_reason``."""
-    reason = F.when(F.col("account_id").isNull(), "NO_ACCOUNT").when(F.col("amount").isNull(), "NO_AMOUNT").when(
-        storable_amount().isNull(), "AMOUNT_TOO_LARGE")
-    return scored.withColumn("reject_reason", reason).filter("reject_reason is not null")
+    """Scored records that the decision table can't hold, each whole and with its ``problems``."""
+    return scored.withColumn("problems", write_problems()).filter(F.size("problems") > 0)
 
 
 def decision_rows(scored: DataFrame, created_at: Column | None = None) -> DataFrame:
     """Scored records in the stored decision layout (decimals rounded half up)."""
     created_at = F.current_timestamp() if created_at is None else created_at
     cols = {
-        "amount": storable_amount(),
-        "score": F.round(F.col("score").cast("double"), 4).cast("decimal(5,4)"),
-        "processing_time_ms": F.round(F.col("processing_time_ms").cast("double"), 3).cast("decimal(8,3)"),
+        **{name: stored_number(name) for name in STORED_NUMBERS},
         "shap_values": F.create_map().cast("map<string,double>"),
         "created_at": created_at,
     }
@@ -49,11 +64,9 @@ def decision_rows(scored: DataFrame, created_at: Column | None = None) -> DataFr
 def decisions_to_append(scored: DataFrame, decisions: DataFrame, created_at: Column | None = None) -> DataFrame:
     """Rows to append: first record per transaction that the table does not hold.
 
-    Records without an account or with an amount that the table can't hold are
-    left out; :func:`unstorable` lists them.
+    Records that the table can't hold are left out; :func:`unstorable` lists them.
     """
-    usable = scored.filter(F.col("account_id").isNotNull() & storable_amount().isNotNull())
-    first = first_per_transaction(usable)
+    first = first_per_transaction(scored.filter(F.size(write_problems()) == 0))
     new = first.join(decisions.select("transaction_id"), "transaction_id", "left_anti")
     return decision_rows(new, created_at)
 
@@ -65,6 +78,22 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def with_appended(stored: DataFrame, folder: str) -> DataFrame:
+    """A stored table together with the finished runs of appends in ``folder``."""
+    spark = stored.sparkSession
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/run=*/_SUCCESS")
+    done = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path) or []
+    runs = [str(f.getPath().getParent()) for f in done]
+    return stored.unionByName(spark.read.schema(stored.schema).parquet(*runs)) if runs else stored
+
+
+def append_run(rows: DataFrame, folder: str) -> DataFrame:
+    """Append ``rows`` as a new run in ``folder``; returns what was written."""
+    path = f"{folder}/run={uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())

@@ -27,6 +27,7 @@ CASES = [
     (cases.analyst_queue, cases.ANALYST_QUEUE_SQL),
     (cases.list_cases, cases.LIST_CASES_SQL),
     (cases.get_case, cases.GET_CASE_SQL),
+    (cases.fraud_report, cases.FRAUD_REPORT_SQL),
     (cases.case_stats, cases.CASE_STATS_SQL),
     (cases.verdict_auc, cases.VERDICT_AUC_SQL),
     (transactions.merchant_risk_level, transactions.MERCHANT_RISK_LEVEL_SQL),

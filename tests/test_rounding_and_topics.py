@@ -31,7 +31,7 @@ def test_huge_amounts_are_set_aside(spark, sf0001):
     none = spark.createDataFrame([], "transaction_id string")
     stored = decisions_to_append(events.union(huge), none)
     assert stored.filter("transaction_id like 'huge-%'").count() == 0
-    assert unstorable(huge).filter("reject_reason = 'AMOUNT_TOO_LARGE' or account_id is null").count() == huge.count()
+    assert unstorable(huge).filter("exists(problems, p -> p.problem = 'OUT_OF_RANGE' or p.field = 'account_id')").count() == huge.count()
 
 
 def test_streams_read_tables_stored_as_folders(spark, scratch_dir):
