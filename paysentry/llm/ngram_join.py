@@ -8,9 +8,14 @@ left, and the exact sets decide.  No filter loses a pair.
 
 In every order the frequent shingles come last, so a passage that thousands of
 documents share hardly ever brings two of them together.  Equal sets are joined
-as one.  Each document is first compared with its neighbours only; the full
-search then leaves out pairs that these links already connect, so that a large
-group of near copies never produces all its pairs.
+as one.
+
+A large group of near copies would still meet in full at each shingle of the
+original that they have in their prefixes.  So each document is first compared
+with one other at each shingle, the hub, which is closest to the original.  That
+connects nearly all of a group.  Only shingles at which several components meet then bring
+documents together again, only those of different components, and only where
+enough of both sets lies behind the shingle.
 """
 
 from __future__ import annotations
@@ -20,7 +25,7 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysentry.llm.components import components
@@ -31,6 +36,7 @@ from paysentry.sources.tables import read_table
 ORDERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], dtype=np.uint64)  # one odd factor for each order
 FREQUENT, MOST_FREQUENT = 5, 4_000_000
 ID_BITS = 1 << 23
+WITNESSES = 4  # documents that a hub must be close to
 
 
 class Shingler(WordHasher):
@@ -60,15 +66,19 @@ def sketch(s: np.ndarray) -> np.ndarray:
 
 
 def _map_sets(docs: DataFrame, words: int, schema: str, row) -> DataFrame:
-    """One row for each document (doc_id, text), made from its set."""
+    """One row for each document (doc_id, text), made from its set.  Ids travel as text, so that none is rounded."""
+    names = [c.split()[0] for c in schema.split(", ")]
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingler = Shingler(words)
         for b in batches:
             for i in range(0, len(b), 200):
                 part = b.iloc[i:i + 200]
-                yield pd.DataFrame([row(d, shingler.shingles(t)) for d, t in zip(part["doc_id"], part["text"])],
-                                   columns=[c.split()[0] for c in schema.split(", ")])
-    return docs.select("doc_id", "text").mapInPandas(run, schema)
+                yield pd.DataFrame([(d, *row(shingler.shingles(t))) for d, t in zip(part["doc_id"], part["text"])],
+                                   columns=["doc_id", *names])
+    kind = docs.schema["doc_id"].dataType
+    return docs.select(F.col("doc_id").cast("string").alias("doc_id"), "text").mapInPandas(run, f"doc_id string, {schema}").withColumn(
+        "doc_id", F.col("doc_id").cast(kind))
 
 
 def _rows_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
@@ -77,38 +87,61 @@ def _rows_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
     An ordinary join would move all texts.  Here the ids mark bits of a map of
     fixed size, small enough to broadcast whatever the number of ids.
     """
-    place = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(ID_BITS))
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(ID_BITS))
     marks = ids.select(place.alias("place")).groupBy(F.expr("place div 32").alias("_at")).agg(
         F.expr("bit_or(shiftleft(1L, cast(place % 32 as int)))").alias("_bits"))
     return docs.withColumn("_place", place).join(F.broadcast(marks), F.expr("_place div 32 = _at")).filter(
         "shiftright(_bits, cast(_place % 32 as int)) & 1 = 1").select(*docs.columns)
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose exact sets are alike enough.
+def _with_both(pairs: DataFrame, facts: DataFrame) -> DataFrame:
+    """The pairs (a, b) with the ``facts`` about a and b (doc_id and others) as structs x and y.
 
-    Sets of long texts are large, so they are compared row by row, never in batches.
+    A hub may be in a large share of all pairs.  Adaptive execution splits such
+    a key, as its other side is one row.
     """
-    picked = _rows_of(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")))
-    sets = _map_sets(picked, words, "doc_id long, elements array<long>", lambda d, s: (d, s.view(np.int64)))
-    side = lambda node, name: sets.select(F.col("doc_id").alias(node), F.col("elements").alias(name))
-    both = F.size(F.array_intersect("x", "y"))
-    return pairs.join(side("a", "x"), "a").join(side("b", "y"), "b").filter(
-        both * (100 + percent) >= (F.size("x") + F.size("y")) * percent).select("a", "b")
+    of = F.struct(*(c for c in facts.columns if c != "doc_id"))
+    side = lambda node, name: facts.select(F.col("doc_id").alias(node), of.alias(name))
+    return pairs.join(side("a", "x"), "a").join(side("b", "y"), "b")
+
+
+def _apart(x: Column, y: Column) -> Column:
+    """In how many bits two sketches differ."""
+    return sum((F.bit_count(x[i].bitwiseXOR(y[i])) for i in range(4)), F.lit(0))
+
+
+def _hubs(shared: DataFrame) -> DataFrame:
+    """For each shingle e the document (``hub``) whose sketch is closest to those of a few others there, drawn by hash."""
+    drawn = shared.groupBy("e").agg(*(F.min(F.struct(F.xxhash64("doc_id", F.lit(k)), "bits")).alias(f"w{k}") for k in range(WITNESSES)))
+    away = sum((_apart(F.col("bits"), F.col(f"w{k}.bits")) for k in range(WITNESSES)), F.lit(0))
+    return shared.join(drawn, "e").groupBy("e").agg(F.min(F.struct(away, "doc_id", "n", "bits")).alias("hub"))
 
 
 def _may_link(percent: int) -> Column:
     """Whether the sizes and sketches of the sets x and y allow enough similarity."""
-    apart = sum((F.bit_count(F.col("x.bits")[i].bitwiseXOR(F.col("y.bits")[i])) for i in range(4)), F.lit(0))
+    apart = _apart(F.col("x.bits"), F.col("y.bits"))
     return (100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n")) & (
         apart * (100 + percent) <= (F.col("x.n") + F.col("y.n")) * (100 - percent))
 
 
-def _meeting_again(pairs: DataFrame, keys: DataFrame) -> DataFrame:
-    """The pairs that also have an element in common in the prefix of every further order."""
-    side = lambda node: keys.select(F.col("doc_id").alias(node), F.col("others").alias(f"{node}_others"))
-    both = pairs.join(side("a"), "a").join(side("b"), "b")
-    return both.filter(" and ".join(f"arrays_overlap(a_others[{i}], b_others[{i}])" for i in range(len(ORDERS) - 1))).select("a", "b")
+def _links(pairs: DataFrame, keys: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Those of the pairs (a, b) whose sets are alike enough.
+
+    The prefixes of all further orders decide first.  The exact sets decide the
+    rest, row by row and never in batches, as those of long texts are large.
+    """
+    again = " and ".join(f"arrays_overlap(x.others[{i}], y.others[{i}])" for i in range(len(ORDERS) - 1))
+    near = stored(_with_both(pairs.distinct(), keys.select("doc_id", "others")).filter(again).select("a", "b"), "ngram_join")
+    picked = _rows_of(docs, near.select("a").union(near.select("b")).withColumnRenamed("a", "doc_id"))
+    sets = stored(_map_sets(picked, words, "elements array<long>", lambda s: (s.view(np.int64),)), "ngram_join")
+    both = F.size(F.array_intersect("x.elements", "y.elements"))
+    return stored(_with_both(near, sets).filter(
+        both * (100 + percent) >= (F.size("x.elements") + F.size("y.elements")) * percent).select("a", "b"), "ngram_join")
+
+
+def _reaches(percent: int, behind: Column, sizes: Column) -> Column:
+    """Whether two sets with ``behind`` common elements at most and ``sizes`` elements in all can be alike enough."""
+    return behind * (100 + percent) >= sizes * percent
 
 
 def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -122,12 +155,11 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     """
     docs = docs.select("doc_id", "text")
 
-    def summary(d: int, s: np.ndarray) -> tuple:
+    def summary(s: np.ndarray) -> tuple:
         first = np.sort(s * ORDERS[0])[:prefix_length(len(s), percent)] if len(s) else s
-        return d, len(s), int(np.bitwise_xor.reduce(mixed(s)).astype(np.int64)), int(s.sum(dtype=np.uint64).astype(np.int64)), first.view(np.int64)
+        return len(s), int(np.bitwise_xor.reduce(mixed(s)).astype(np.int64)), int(s.sum(dtype=np.uint64).astype(np.int64)), first.view(np.int64)
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    found = stored(_map_sets(docs, words, f"doc_id {kind}, n int, d1 long, d2 long, first array<long>", summary), "ngram_join")
+    found = stored(_map_sets(docs, words, "n int, d1 long, d2 long, first array<long>", summary), "ngram_join")
     same = ["n", "d1", "d2"]
     sets = found.filter("n > 0 and doc_id is not null").groupBy(*same).agg(F.min("doc_id").alias("rep"))
     # How often a shingle stands in a prefix, over all documents.  At most four million shingles can reach the limit.
@@ -136,37 +168,40 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
         F.col("n") >= max(FREQUENT, total // MOST_FREQUENT)).toPandas()["e"].to_numpy(np.int64).view(np.uint64)
     last = docs.sparkSession.sparkContext.broadcast(np.sort(frequent))
 
-    def prefixes(d: int, s: np.ndarray) -> tuple:
+    def prefixes(s: np.ndarray) -> tuple:
         common, n = last.value, prefix_length(len(s), percent)
-        out = []
+        late = np.zeros(len(s), bool)
         if len(common):
             base = s * ORDERS[0]
-            at = np.minimum(np.searchsorted(common, base), len(common) - 1)
-            late = common[at] == base
-        else:
-            late = np.zeros(len(s), bool)
-        for factor in ORDERS:
-            out.append(s[np.lexsort((s * factor, late))[:n]].view(np.int64))
-        return d, len(s), sketch(s), out[0], out[1:]
-
-    keys = stored(_map_sets(docs, words, "doc_id long, n int, bits array<long>, first array<long>, others array<array<long>>", prefixes)
-                  .join(sets.select(F.col("rep").alias("doc_id")), "doc_id", "left_semi"), "ngram_join")
-    near = Window.partitionBy("e").orderBy("n", "doc_id")
-    shared = stored(keys.select("doc_id", "n", F.explode("first").alias("e")).select(
-        "*", F.lag("doc_id").over(near).alias("before"), F.lead("doc_id").over(near).alias("after"))
-        .filter("before is not null or after is not null"), "ngram_join")
-    small = keys.select("doc_id", "n", "bits")
-    pairs = shared.filter("before != doc_id").select(F.least("before", "doc_id").alias("a"), F.greatest("before", "doc_id").alias("b")).distinct()
-    neighbours = pairs.join(small.alias("x"), F.expr("a = x.doc_id")).join(small.alias("y"), F.expr("b = y.doc_id")).filter(
-        _may_link(percent)).select("a", "b")
-    links = stored(_verified(stored(_meeting_again(neighbours, keys), "ngram_join"), docs, words, percent), "ngram_join")
-    joined = components(links).withColumnRenamed("id", "doc_id")
-    placed = shared.select("doc_id", "e").join(small.join(joined, "doc_id", "left"), "doc_id").withColumn(
-        "component", F.coalesce("component", "doc_id"))
-    rest = placed.alias("x").join(placed.alias("y"), (F.col("x.e") == F.col("y.e")) & (F.col("x.doc_id") < F.col("y.doc_id"))
-                                  & (F.col("x.component") != F.col("y.component")) & _may_link(percent))
-    more = stored(_meeting_again(rest.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct(), keys), "ngram_join")
-    whole = components(links.union(_verified(more, docs, words, percent)))
+            late = common[np.minimum(np.searchsorted(common, base), len(common) - 1)] == base
+        first, *others = [s[np.lexsort((s * factor, late))[:n]].view(np.int64) for factor in ORDERS]
+        return len(s), sketch(s), first, others
+
+    # The lists of copies and of shared shingles are short beside the documents.  They are stored, so that Spark knows
+    # their size before it joins them, and moves the long side only where the list is too large to broadcast.
+    copies = stored(spread_lookup(found.select("doc_id", *same).filter("n > 0 and doc_id is not null"), sets, same, "doc_id").select(
+        "doc_id").join(sets.select(F.col("rep").alias("doc_id")), "doc_id", "left_anti"), "ngram_join")
+    keys = stored(_map_sets(docs.filter("doc_id is not null"), words,
+                            "n int, bits array<long>, first array<long>, others array<array<long>>", prefixes)
+                  .join(copies, "doc_id", "left_anti"), "ngram_join")
+    places = keys.select("doc_id", "n", F.posexplode("first").alias("at", "e"))
+    met = stored(places.groupBy("e").agg(F.count("*").alias("met")).filter("met > 1").select("e"), "ngram_join")
+    shared = stored(places.join(met, "e").join(keys.select("doc_id", "bits"), "doc_id"), "ngram_join")
+    hubs = _hubs(shared)
+    met_hub = shared.join(hubs, "e").filter("doc_id != hub.doc_id").select(F.struct("doc_id", "n", "bits").alias("x"), F.col("hub").alias("y"))
+    links = _links(met_hub.filter(_may_link(percent)).select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")),
+                   keys, docs, words, percent)
+    placed = stored(shared.join(components(links).withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn(
+        "component", F.coalesce("component", "doc_id")), "ngram_join")
+    several = placed.groupBy("e").agg(F.min("component").alias("c1"), F.max("component").alias("c2"), F.min("n").alias("least")).filter("c1 != c2")
+    behind = lambda t: F.col(f"{t}n") - F.col(f"{t}at")
+    open_ = placed.join(several, "e").filter(_reaches(percent, behind(""), F.col("n") + F.greatest(F.col("least"), behind("")))).select(
+        "e", "doc_id", "n", "at", "component", "bits")
+    rest = open_.alias("x").join(open_.alias("y"), (F.col("x.e") == F.col("y.e")) & (F.col("x.doc_id") < F.col("y.doc_id"))
+                                 & (F.col("x.component") != F.col("y.component")) & _may_link(percent)
+                                 & _reaches(percent, F.least(behind("x."), behind("y.")), F.col("x.n") + F.col("y.n")))
+    more = _links(rest.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")), keys, docs, words, percent)
+    whole = components(links.union(more))
     groups = sets.join(whole.withColumnRenamed("id", "rep"), "rep", "left").select(*same, F.coalesce("component", "rep").alias("component_id"))
     slim = found.drop("first")
     alone = "n = 0 or doc_id is null"
