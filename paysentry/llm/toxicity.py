@@ -17,6 +17,8 @@ Scoring a word is then a few dozen table look-ups, and needs no landmarks.
 from __future__ import annotations
 
 import re
+import sys
+from collections import Counter
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -34,6 +36,7 @@ LOOKALIKE = str.maketrans("013457@$", "oieastas")
 SPACED = re.compile(r"(?<!\S)\S(?: \S){2,}(?!\S)")  # i d i o t
 COST = 2.0  # of a training word on the wrong side
 CACHED_WORDS = 500_000
+BLOCK = 20_000  # words worked on at a time, fewer for several functions at once
 
 
 def letters_of(word: str) -> list[int]:
@@ -66,12 +69,14 @@ def subsequences(words: Iterable[str]) -> Iterator[tuple[np.ndarray, np.ndarray,
 def word_margins(words: list[str], weights: np.ndarray) -> np.ndarray:
     """Sum of the weights of each word's subsequences; ``weights`` may have a column for each of several functions."""
     total = np.zeros((len(words), *weights.shape[1:]))
-    for owner, code, weight in subsequences(words):
-        if len(owner):
-            first = np.flatnonzero(np.diff(owner, prepend=-1))
-            value = weights[code]
-            value *= weight.astype(np.float32).reshape(-1, *[1] * (value.ndim - 1))
-            total[owner[first]] += np.add.reduceat(value, first)
+    block = max(BLOCK // int(np.prod(weights.shape[1:])), 1)
+    for i in range(0, len(words), block):
+        for owner, code, weight in subsequences(words[i:i + block]):
+            if len(owner):
+                first = np.flatnonzero(np.diff(owner, prepend=-1))
+                value = weights[code]
+                value *= weight.astype(np.float32).reshape(-1, *[1] * (value.ndim - 1))
+                total[i + owner[first]] += np.add.reduceat(value, first)
     return total
 
 
@@ -89,6 +94,12 @@ def fit_svm(x: np.ndarray, y: np.ndarray, cost: np.ndarray, steps: int = 12) ->
     return w
 
 
+def word_counts(texts: Iterable[set[str]]) -> pd.Series:
+    """In how many texts each word occurs, the most frequent first; ties by word, so that reruns agree."""
+    counts = pd.Series(Counter(w for t in texts for w in t), dtype=float)
+    return counts.sort_index().sort_values(ascending=False, kind="stable")
+
+
 def fit(texts: list[set[str]], labels: np.ndarray, landmarks: int = 200, words: int = 4000, rounds: int = 2, seed: int = 7) -> dict:
     """Train on the word sets of labelled texts; returns the weights and the calibration.
 
@@ -100,11 +111,11 @@ def fit(texts: list[set[str]], labels: np.ndarray, landmarks: int = 200, words:
     toxic = [t for t, y in zip(texts, labels) if y > 0 and t]
     model = {"weights": np.zeros(LETTERS ** 3, np.float32), "bias": 0.0, "slope": 0.0,
              "offset": float(np.log(0.5 / ((labels == 0).sum() + 1)))}
-    clean = pd.Series([w for t, y in zip(texts, labels) if y == 0 for w in t], dtype=object).value_counts()
+    clean = word_counts(t for t, y in zip(texts, labels) if y == 0)
     if not toxic or not len(clean):
         return model
     rng = np.random.default_rng(seed)
-    seen = pd.Series([w for t in toxic for w in t], dtype=object).value_counts()
+    seen = word_counts(toxic)
     odds = np.log((seen + 0.5) / len(toxic)) - np.log((clean.reindex(seen.index, fill_value=0) + 0.5) / (len(labels) - len(toxic)))
     telling = (odds * np.sqrt(seen)).sort_values(ascending=False, kind="stable")
     witness = [max(sorted(t), key=telling.get) for t in toxic]
@@ -123,12 +134,13 @@ def fit(texts: list[set[str]], labels: np.ndarray, landmarks: int = 200, words:
         yes = features(witness)
         y = np.r_[np.ones(len(yes)), -np.ones(len(no))]
         w = fit_svm(np.r_[yes, no], y, np.where(y > 0, COST * len(no) / len(yes), COST))
-        model["weights"], model["bias"] = (basis @ (span @ w[:-1])).astype(np.float32), float(w[-1])
+        model["weights"], model["bias"] = np.concatenate([part @ (span @ w[:-1]) for part in np.array_split(basis, 64)]).astype(np.float32), float(w[-1])
         known = dict(zip(vocabulary := sorted(set().union(*toxic)), word_margins(vocabulary, model["weights"])))
         witness = [max(sorted(t), key=known.get) for t in toxic]
         # The clean words that come closest are the ones to learn from next.
         margins = word_margins(clean_words, model["weights"])
         no = features([*negative, *(clean_words[i] for i in np.argsort(-margins, kind="stable")[:words // 4])])
+    del basis, features, no, yes
     known |= dict(zip(clean_words, margins))
     x = np.c_[[max((known.get(w, -9.0) for w in t), default=-9.0) for t in texts], np.ones(len(texts))]
     x[:, 0] = np.clip(x[:, 0] + model["bias"], -3, 3)
@@ -145,8 +157,11 @@ def words_of(text: str | None) -> set[str]:
     return {*text.split(), *(m.replace(" ", "") for m in SPACED.findall(text))}
 
 
-def score_texts(docs: DataFrame, model: dict, text_col: str = "text") -> DataFrame:
-    """``docs`` with a ``score`` between 0 and 1 for each row; null and empty texts have no insults."""
+def score_texts(docs: DataFrame, model: dict, text_col: str = "text", score_col: str = "score") -> DataFrame:
+    """``docs`` with a score between 0 and 1 for each row, in ``score_col``; null and empty texts have no insults.
+
+    A column of that name is replaced; all others and repeated rows stay as they are.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -154,14 +169,13 @@ def score_texts(docs: DataFrame, model: dict, text_col: str = "text") -> DataFra
         for batch in batches:
             texts = [words_of(t) for t in batch]
             new = list(set().union(*texts) - known.keys())
-            for i in range(0, len(new), 20_000):
-                known.update(zip(new[i:i + 20_000], word_margins(new[i:i + 20_000], m["weights"])))
+            known.update(zip(new, word_margins(new, m["weights"])))
             worst = np.array([max(map(known.__getitem__, t), default=-9.0) for t in texts])
             yield pd.Series(1 / (1 + np.exp(-(m["slope"] * np.clip(worst + m["bias"], -3, 3) + m["offset"]))))
             if len(known) > CACHED_WORDS:
                 known.clear()
 
-    return docs.withColumn("score", F.pandas_udf(score, "double")(text_col))
+    return docs.withColumn(score_col, F.pandas_udf(score, "double")(text_col))
 
 
 def train(docs: DataFrame, labels: DataFrame, sample: int = 3000) -> dict:
@@ -174,7 +188,7 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = 3000) -> dict:
 
     rows = docs.select("doc_id", "text").join(chosen, "doc_id").mapInPandas(
         distinct_words, "doc_id long, words string, label double").toPandas().sort_values(["doc_id", "words"])
-    return fit([set(w.split()) for w in rows["words"]], rows["label"].to_numpy())
+    return fit([set(map(sys.intern, w.split())) for w in rows["words"]], rows["label"].to_numpy())
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
