@@ -17,7 +17,7 @@ from paysentry.sources.tables import read_table
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents with a toxicity score under one half."""
     model = toxicity.train(docs, read_table(spark, tables_dir, "labels"))
-    return toxicity.score_texts(docs, model).filter("score < 0.5").drop("score")
+    return toxicity.score_texts(docs, model, score_col="_toxicity").filter("_toxicity < 0.5").drop("_toxicity")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
