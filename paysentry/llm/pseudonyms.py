@@ -22,7 +22,7 @@ FIRST_DAY, DAY_HALVES = "1900-01-01", (250, 292)  # 73,000 days, to 2099-11-12
 
 # The forms, in the order in which they are tried at each place of a text.
 FORMS = {
-    "mail": r"(?<![\w.%+-])[A-Za-z0-9._%+-]{1,64}+@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}",
+    "mail": r"(?<![\w.%+-])[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++(?<=\.[A-Za-z]{2,63})",
     "secret": r"(?i:password|passwd|token|secret|api_key)\s?[=:]\s?\"?[^\s\",;]{7,}[A-Za-z0-9]|\bAKIA[0-9A-Z]{16}\b",
     "phone": r"\+\d{1,3} ?\(\d{2,4}\) ?\d{2,4}[ -]?\d{3,4}(?!\d)|\+\d{1,3}(?:[ -]?\d{2,4}){3,4}(?!\d)",
     "date": r"(?<![\d.-])(?:\d{4}-\d{2}-\d{2}|\d{2}\.\d{2}\.\d{4}|\d{2}/\d{2}/\d{4})(?![\d-])",
@@ -40,12 +40,13 @@ def _digest(key: str, turn: Column, half: Column) -> Column:
 
 def _shifted(half: Column, digest: Column, sign: int) -> Column:
     """Each letter and digit moved on within its own kind, by the digest's bytes in turn."""
-    def one(c: Column, i: Column) -> Column:
+    def one(c: Column, i: Column, digest: Column) -> Column:
         step = F.conv(F.substr(digest, F.pmod(2 * i, F.lit(128)) + 1, F.lit(2)), 16, 10).cast("int") * sign
         moved = lambda first, n: F.chr(F.pmod(F.ascii(c) - ord(first) + step, F.lit(n)) + ord(first))
         return (F.when(c.between("0", "9"), moved("0", 10)).when(c.between("a", "z"), moved("a", 26))
                 .when(c.between("A", "Z"), moved("A", 26)).otherwise(c))
-    return F.array_join(F.transform(F.split(half, ""), one), "")
+    # The digest is worked out once for the whole half, not for each letter.
+    return F.transform(F.array(digest), lambda digest: F.array_join(F.transform(F.split(half, ""), lambda c, i: one(c, i, digest)), ""))[0]
 
 
 def permute_text(text: Column, key: str, back: bool = False) -> Column:
