@@ -27,11 +27,14 @@ class Rule:
     stops: bool = False
 
 
+AMOUNT_LIMIT = 50_000  # above it a payment is blocked, whatever the currency
+
+
 def sanctioned_country() -> Column:
     return dims.destination_code().isin(dims.SANCTIONED_COUNTRIES)
 
 
-def amount_limit(limit: float = 50_000.0) -> Column:
+def amount_limit(limit: float = AMOUNT_LIMIT) -> Column:
     return F.col("amount") > F.lit(limit)
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paysentry.session import table_path
+from paysentry.session import run_dir, table_path
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -37,3 +37,13 @@ def read_jdbc_table(spark: SparkSession, url: str, table: str, properties: dict[
         reader = (reader.option("partitionColumn", partition_column).option("lowerBound", lower_bound)
                   .option("upperBound", upper_bound).option("numPartitions", num_partitions))
     return reader.load()
+
+
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written to the cluster's shared folder and read back.
+
+    Later steps then start from files, which outlive a lost executor.
+    """
+    path = run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
