@@ -63,22 +63,26 @@ def write_archive(pages: DataFrame, path: str, min_bytes: int = 0, date: str = "
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    """All records of an archive, each with its full payload.
+    """All records of an archive, put together again from header and payload.
 
-    ``verified`` tells whether the stored bytes still have the digests they are
-    filed under and announced with.  Facts about a payload are worked out once,
-    before the join; if ``payload`` isn't selected, its bytes don't move.
+    ``record`` has the bytes of the original record as a WARC file has them; a
+    revisit has no block of its own there, and ``payload`` is that of the
+    record it refers to.  Length and digest are those of the bytes read.
+    ``verified`` tells whether these still have the digests they are filed
+    under and announced with.
     """
-    payloads = spark.read.parquet(f"{path}/payloads").select(
-        "sha256", "payload", F.octet_length("payload").cast("long").alias("payload_bytes"),
-        base32_sha1(F.col("payload")).alias("payload_digest"), (F.sha2("payload", 256) == F.col("sha256")).alias("_intact"))
+    payloads = spark.read.parquet(f"{path}/payloads").select("sha256", "payload")
     field = lambda name, pattern: F.regexp_extract("header", f"\r\n{name}: {pattern}\r\n", 1)
-    number = lambda name: F.expr(f"try_cast({name} as bigint)")
-    records = spark.read.parquet(f"{path}/records").withColumn("_refers", field("WARC-Refers-To", "<urn:x-page:(.*?)>"))
-    return spread_lookup(records, payloads, ["sha256"], "page_id").select(
-        "page_id", "payload_bytes", "payload_digest", field("WARC-Type", "(.*?)").alias("record_type"),
-        number("_refers").alias("refers_to"), "header", "payload",
-        (F.col("_intact") & (field("WARC-Payload-Digest", "sha1:(.*?)") == F.col("payload_digest"))).alias("verified"))
+    records = spark.read.parquet(f"{path}/records").select(
+        "*", field("WARC-Type", "(.*?)").alias("record_type"), field("WARC-Refers-To", "<urn:x-page:(.*?)>").alias("_refers"),
+        field("WARC-Payload-Digest", "sha1:(.*?)").alias("_announced"))
+    # Records are short beside payloads.  Where one payload has very many, adaptive execution splits them and repeats the payload.
+    return records.join(payloads.hint("merge"), "sha256").withColumn(
+        "record", warc_record(F.col("header"), F.col("payload"), F.col("record_type"))).withColumn(
+        "payload_digest", base32_sha1(F.col("payload"))).select(
+        "page_id", F.octet_length("payload").cast("long").alias("payload_bytes"), "payload_digest", "record_type",
+        F.expr("try_cast(_refers as bigint)").alias("refers_to"), "header", "payload", "record",
+        ((F.sha2("payload", 256) == F.col("sha256")) & (F.col("_announced") == F.col("payload_digest"))).alias("verified"))
 
 
 def warc_record(header: Column, payload: Column, record_type: Column) -> Column:
@@ -88,7 +92,7 @@ def warc_record(header: Column, payload: Column, record_type: Column) -> Column:
 
 
 def page_records(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Archive all pages, then read every record back."""
+    """Archive all pages, then put every record together again and read its facts from it."""
     path = out_dir or run_dir(spark, "archive")
     write_archive(read_table(spark, tables_dir, "pages"), path)
-    return read_archive(spark, path).drop("header", "payload")
+    return read_archive(spark, path).withColumn("record_bytes", F.octet_length("record").cast("long")).drop("header", "payload", "record")

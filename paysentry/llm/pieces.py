@@ -1,9 +1,8 @@
 """SentencePiece encoding and decoding with a byte-pair model.
 
-Each distinct word is encoded once as a lattice: all its substrings up to the
-longest piece are looked up in the piece table, and the hits are the lattice's
-edges.  A fold from left to right then keeps, for each position, the edge that
-ends the encoding of the word up to there.
+Each task encodes a word once, from left to right: for each position it looks up
+the substrings that end there in the piece table, and keeps the one that ends the
+encoding of the word up to there.
 
 Byte-pair models merge by rank, so the path with the best sum of scores isn't
 their encoding.  The right path is the one whose neighbouring pieces all stay

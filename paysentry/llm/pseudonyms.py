@@ -24,13 +24,15 @@ FIRST_DAY, DAY_HALVES = "1900-01-01", (250, 292)  # 73,000 days, to 2099-11-12
 FORMS = {
     "mail": r"(?<![\w.%+-])[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++(?<=\.[A-Za-z]{2,63})",
     "secret": r"(?i:password|passwd|token|secret|api_key)\s?[=:]\s?\"?[^\s\",;]{7,}[A-Za-z0-9]|\bAKIA[0-9A-Z]{16}\b",
-    "phone": r"\+\d{1,3} ?\(\d{2,4}\) ?\d{2,4}[ -]?\d{3,4}(?!\d)|\+\d{1,3}(?:[ -]?\d{2,4}){3,4}(?!\d)",
+    "phone": r"(?:\+\d{1,3} ?)?\(\d{2,4}\) ?\d{2,4}[ -]?\d{3,4}(?!\d)|\+\d{1,3}(?:[ -]?\d{2,4}){3,4}(?!\d)",
     "date": r"(?<![\d.-])(?:\d{4}-\d{2}-\d{2}|\d{2}\.\d{2}\.\d{4}|\d{2}/\d{2}/\d{4})(?![\d-])",
     "address": r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)",
     "person": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     "card": r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)",
 }
 ANY_FORM = "|".join(f"(?:{p})" for p in FORMS.values())
+# Country codes of phone numbers with one, two and three digits.
+COUNTRY = r"^\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{1,3})"
 ANY_SIGN = "[0-9@=:]|AKIA"  # every value of every form has one of these; most texts have none
 
 
@@ -100,10 +102,19 @@ def _card(value: Column, key: str, back: bool) -> Column:
 
 
 def _date(value: Column, key: str, back: bool) -> Column:
-    result = value
+    """A date in the same form.
+
+    With slashes, a date that can be read day first is read so.  The others,
+    with the month first and a day after the 12th, must become each other: they
+    are moved on until they are such a date again, which three in five are.
+    """
+    result, first = value, F.lit(FIRST_DAY).cast("date")
+    move = lambda n: permute_number(n, DAY_HALVES, key, back)
+    again = lambda n: F.aggregate(F.sequence(F.lit(1), F.lit(200)), move(n), lambda n, _: F.when(
+        F.dayofmonth(F.date_add(first, n.cast("int"))) > 12, n).otherwise(move(n)))
     for pattern, form in (("MM/dd/yyyy", r"^\d\d/"), ("dd/MM/yyyy", r"^\d\d/"), ("dd.MM.yyyy", r"^\d\d\."), ("yyyy-MM-dd", r"^\d{4}-")):
-        day = F.datediff(F.try_to_timestamp(value, F.lit(pattern)), F.lit(FIRST_DAY).cast("date"))
-        moved = F.date_format(F.date_add(F.lit(FIRST_DAY).cast("date"), permute_number(day, DAY_HALVES, key, back).cast("int")), pattern)
+        day = F.datediff(F.try_to_timestamp(value, F.lit(pattern)), first)
+        moved = F.date_format(F.date_add(first, (again if pattern.startswith("MM") else move)(day).cast("int")), pattern)
         known = value.rlike(form) & day.between(0, DAY_HALVES[0] * DAY_HALVES[1] - 1)
         result = F.when(known, moved).otherwise(result)
     return result
@@ -120,9 +131,8 @@ def _address(value: Column, key: str, back: bool) -> Column:
 def pseudonym(value: Column, key: str, back: bool = False) -> Column:
     """The pseudonym of one found value; with ``back`` the value of a pseudonym."""
     after = lambda head: F.concat(F.regexp_extract(value, head, 0), permute_text(F.regexp_replace(value, head, ""), key, back))
-    country = r"^\+\d{1,3}(?=[ (-])|^\+\d"
-    digits = F.regexp_replace(F.regexp_replace(value, country, ""), "[^0-9]", "")
-    phone = F.concat(F.regexp_extract(value, country, 0), _filled(F.regexp_replace(value, country, ""), permute_text(digits, key, back)))
+    number = F.regexp_replace(value, COUNTRY, "")
+    phone = F.concat(F.regexp_extract(value, COUNTRY, 0), _filled(number, permute_text(F.regexp_replace(number, "[^0-9]", ""), key, back)))
     is_form = lambda name: value.rlike(f"^(?:{FORMS[name]})$")
     return (F.when(is_form("mail"), F.concat(permute_text(F.split_part(value, F.lit("@"), F.lit(1)), key, back), F.lit("@"),
                                              F.split_part(value, F.lit("@"), F.lit(2))))
