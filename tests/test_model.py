@@ -139,3 +139,14 @@ def test_full_model_quality_and_round_trip(spark, sf001):
     assert probs.filter("probability < 0 or probability > 1").count() == 0
     trip = jobs.save_and_load_model(spark, sf001).first()
     assert trip.max_difference == 0.0 and trip.feature_order_kept
+
+
+def test_leaves_that_share_a_path_are_looked_up_together():
+    nodes = {i: (2 * i, 2 * i + 1, i % 11, i / 64, 2.0 ** -i.bit_length(), 0.0) if i < 64 else (-1, -1, -1, 0.0, 2.0 ** -7, i / 9)
+             for i in range(1, 128)}  # a full tree of depth 6: 64 leaves
+    tree = treeshap._paths(nodes, 1, 1.0, 6)
+    prepared = treeshap.prepare([tree], 6, 11)
+    assert len(prepared[0][4]) == 16
+    x = np.random.default_rng(1).random((50, 11))
+    phi, base = treeshap.tree_shap(x, prepared, 6, 11)
+    assert np.allclose(phi.sum(axis=1) + base, treeshap.margin(x, [tree]))
