@@ -35,6 +35,8 @@ GBT_PARAMS = {
     "seed": 42,
 }
 MODEL_TYPE = "GBTClassifier"
+# Training rows for one task: fewer aren't worth a shuffle, more don't fit into its memory.
+SPREAD_FROM, MOST_FOR_TASK = 50_000, 5_000_000
 
 
 def row_hash(seed: int, *extra) -> Column:
@@ -224,11 +226,28 @@ class ModelBundle:
         return ModelBundle(model, scaler, meta["model_version"], meta["features"], meta.get("params"))
 
 
+def spread_for_training(train: DataFrame, rows: int) -> DataFrame:
+    """``train`` in equal parts, one for each core, and cached.
+
+    Boosting passes over its ``rows`` in some 2,000 jobs, and every task of each
+    job reports to the driver.  So the number of tasks follows the cores, not
+    the files.  Small tables stay as they are.  Rows are sorted in each part,
+    so that the model, which draws rows by position, is the same in every run.
+    """
+    if rows <= SPREAD_FROM:
+        return train
+    parts = max(train.sparkSession.sparkContext.defaultParallelism, -(-rows // MOST_FOR_TASK))
+    return train.repartition(parts, "row_id").sortWithinPartitions("row_id").persist()
+
+
 def fit_bundle(labelled: DataFrame, version: str, params: dict | None = None) -> ModelBundle:
     """Fit the scaler and the weighted boosted trees on labelled training rows."""
     scaler = fit_scaler(labelled)
     weights = class_weights(labelled)
-    train = with_class_weight(apply_scaler(labelled, scaler), weights)
+    counted = weights.collect()  # one row for each of the two labels
+    train = with_class_weight(apply_scaler(labelled, scaler), labelled.sparkSession.createDataFrame(counted, weights.schema))
+    train = spread_for_training(train, sum(w["rows"] for w in counted))
     settings = dict(GBT_PARAMS, **(params or {}))
     model = train_gbt(train, settings)
+    train.unpersist()
     return ModelBundle(model, scaler, version, FEATURES, settings)

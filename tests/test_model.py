@@ -150,3 +150,11 @@ def test_leaves_that_share_a_path_are_looked_up_together():
     x = np.random.default_rng(1).random((50, 11))
     phi, base = treeshap.tree_shap(x, prepared, 6, 11)
     assert np.allclose(phi.sum(axis=1) + base, treeshap.margin(x, [tree]))
+
+
+def test_training_tasks_follow_the_cores_not_the_files(spark):
+    rows = spark.range(60_000, numPartitions=90).withColumnRenamed("id", "row_id")
+    spread = ml.spread_for_training(rows, 60_000)
+    assert spread.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert spread.distinct().count() == 60_000
+    spread.unpersist()
