@@ -41,6 +41,7 @@ HISTORY_COLUMNS = ["txn_velocity_1h", "prev_lat", "prev_lon", "minutes_since_pre
 ORDER_KEYS = ["_t", "_tid", "amount", "latitude", "longitude"]
 SLICE = ["account_id", "_slice"]
 SAMPLED = 64  # rows looked at for each slice
+ROWS_PER_TASK = 250_000  # that one task sorts, about; also the default size of a slice
 
 
 def row_order() -> list[Column]:
@@ -52,7 +53,7 @@ def located(lat: Column, lon: Column) -> Column:
     return lat.isNotNull() & (lat != 0) & lon.isNotNull()
 
 
-def cut_points(tx: DataFrame, time_col: str = "received_at", rows_per_slice: int = 1_000_000) -> DataFrame:
+def cut_points(tx: DataFrame, time_col: str = "received_at", rows_per_slice: int = ROWS_PER_TASK) -> DataFrame:
     """(account_id, cuts) for the accounts with more than about ``rows_per_slice`` rows.
 
     A cut is the order key of the first row of a slice.  Cuts are taken from a
@@ -76,12 +77,19 @@ def cut_points(tx: DataFrame, time_col: str = "received_at", rows_per_slice: int
 
 
 def _with_slices(rows: DataFrame, cuts: DataFrame) -> DataFrame:
-    """``rows`` dealt by account and ``_slice``: how many cuts lie before a row, or -1 in accounts without cuts."""
+    """``rows`` dealt by account and ``_slice``: how many cuts lie before a row, or -1 in accounts without cuts.
+
+    The number of tasks follows the number of rows, so that a larger table
+    doesn't take more memory in each task.
+    """
     steps = F.array(*(F.lit(1 << i) for i in reversed(range(24))))  # binary search
     passed = lambda at: (at <= F.size("cuts")) & (F.get("cuts", at - 1) <= F.struct(*ORDER_KEYS))
     place = F.aggregate(steps, F.lit(0), lambda at, step: F.when(passed(at + step), at + step).otherwise(at))
-    return rows.join(cuts, "account_id", "left").withColumn(
-        "_slice", F.when(F.col("cuts").isNull(), -1).otherwise(place)).drop("cuts").repartition(*SLICE)
+    sliced = rows.join(cuts, "account_id", "left").withColumn(
+        "_slice", F.when(F.col("cuts").isNull(), -1).otherwise(place)).drop("cuts")
+    tasks = rows.count() // ROWS_PER_TASK
+    few = tasks <= rows.sparkSession.sparkContext.defaultParallelism
+    return sliced.repartition(*SLICE) if few else sliced.repartition(tasks, *SLICE)
 
 
 def continues(t: Column, before: Column) -> Column:
@@ -149,7 +157,7 @@ def _slice_states(rows: DataFrame, state: DataFrame | None) -> DataFrame:
 
 
 def account_history(tx: DataFrame, state: DataFrame | None = None, *, time_col: str = "received_at",
-                    rows_per_slice: int = 1_000_000, enabled: bool = True) -> DataFrame:
+                    rows_per_slice: int = ROWS_PER_TASK, enabled: bool = True) -> DataFrame:
     """``tx`` with the history columns added (see the module docstring).
 
     ``tx`` needs account_id, transaction_id, latitude, longitude, amount and
@@ -192,7 +200,7 @@ def travel_distance() -> Column:
 
 
 def account_snapshot(tx: DataFrame, state: DataFrame | None, as_of: Column, *, time_col: str = "received_at",
-                     rows_per_slice: int = 1_000_000, cuts: DataFrame | None = None) -> DataFrame:
+                     rows_per_slice: int = ROWS_PER_TASK, cuts: DataFrame | None = None) -> DataFrame:
     """Per-account history state after all rows of ``tx``, seeded by ``state``.
 
     The run length is reported as 0 once the last time is more than an hour

@@ -70,3 +70,12 @@ def test_a_burst_is_cut_into_even_slices(spark):
     assert [r.txn_velocity_1h for r in got] == list(range(5000))
     last = account_snapshot(tx, None, F.lit(NOON), rows_per_slice=300).filter("account_id = 'ACC1'").first()
     assert last.txn_velocity_1h == 5000 and last.last_txn_ts == got[-1].received_at
+
+
+def test_history_tasks_follow_the_rows(spark, monkeypatch):
+    monkeypatch.setattr("paysentry.operators.history.ROWS_PER_TASK", 100)
+    tx = spark.range(3000).selectExpr(
+        "cast(id as string) as transaction_id", "cast(id % 700 as string) as account_id", "1.0D as amount", "1.0D as latitude",
+        "2.0D as longitude", "timestamp_seconds(id) as received_at")
+    rows = _with_slices(_prepare(tx, "received_at"), cut_points(tx))
+    assert rows.rdd.getNumPartitions() == 30
