@@ -66,15 +66,18 @@ def subsequences(words: Iterable[str]) -> Iterator[tuple[np.ndarray, np.ndarray,
             yield owner[ok], (flat[at] * LETTERS + flat[at + a]) * LETTERS + last[ok], GAP ** (b - 2) * scale[owner[ok]]
 
 
-def word_margins(words: list[str], weights: np.ndarray) -> np.ndarray:
-    """Sum of the weights of each word's subsequences; ``weights`` may have a column for each of several functions."""
+def word_margins(words: list[str], weights: np.ndarray, row: np.ndarray | None = None) -> np.ndarray:
+    """Sum of the weights of each word's subsequences; ``weights`` may have a column for each of several functions.
+
+    ``row`` tells in which row of ``weights`` each subsequence is, where not all have a row of their own.
+    """
     total = np.zeros((len(words), *weights.shape[1:]))
     block = max(BLOCK // int(np.prod(weights.shape[1:])), 1)
     for i in range(0, len(words), block):
         for owner, code, weight in subsequences(words[i:i + block]):
             if len(owner):
                 first = np.flatnonzero(np.diff(owner, prepend=-1))
-                value = weights[code]
+                value = weights[code if row is None else row[code]]
                 value *= weight.astype(np.float32).reshape(-1, *[1] * (value.ndim - 1))
                 total[i + owner[first]] += np.add.reduceat(value, first)
     return total
@@ -122,19 +125,23 @@ def fit(texts: list[set[str]], labels: np.ndarray, landmarks: int = 200, words:
     clean_words = sorted(clean.index)
     negative = [*clean.index[:words // 2], *rng.choice(clean_words, min(len(clean_words), words // 2), replace=False)]
     marks = list(dict.fromkeys([*telling.index[:landmarks // 2], *rng.permutation(negative)[:landmarks // 2]]))
-    basis = np.zeros((LETTERS ** 3, len(marks)), np.float32)
+    # Few subsequences occur in landmarks; all others share the first row, which is 0.
+    used = np.unique(np.concatenate([code for _, code, _ in subsequences(marks)]))
+    row = np.zeros(LETTERS ** 3, np.int32)
+    row[used] = np.arange(1, len(used) + 1)
+    basis = np.zeros((len(used) + 1, len(marks)), np.float32)
     for owner, code, weight in subsequences(marks):
-        np.add.at(basis, (code, owner), weight)
-    values, vectors = np.linalg.eigh(word_margins(marks, basis))
+        np.add.at(basis, (row[code], owner), weight)
+    values, vectors = np.linalg.eigh(word_margins(marks, basis, row))
     good = values > 1e-6 * values.max()
     span = vectors[:, good] / np.sqrt(values[good])
-    features = lambda ws: np.c_[word_margins(ws, basis) @ span, np.ones(len(ws))]
+    features = lambda ws: np.c_[word_margins(ws, basis, row) @ span, np.ones(len(ws))]
     no = features(negative)
     for _ in range(rounds):
         yes = features(witness)
         y = np.r_[np.ones(len(yes)), -np.ones(len(no))]
         w = fit_svm(np.r_[yes, no], y, np.where(y > 0, COST * len(no) / len(yes), COST))
-        model["weights"], model["bias"] = np.concatenate([part @ (span @ w[:-1]) for part in np.array_split(basis, 64)]).astype(np.float32), float(w[-1])
+        model["weights"], model["bias"] = (basis @ (span @ w[:-1])).astype(np.float32)[row], float(w[-1])
         known = dict(zip(vocabulary := sorted(set().union(*toxic)), word_margins(vocabulary, model["weights"])))
         witness = [max(sorted(t), key=known.get) for t in toxic]
         # The clean words that come closest are the ones to learn from next.
