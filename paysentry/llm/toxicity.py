@@ -186,16 +186,25 @@ def score_texts(docs: DataFrame, model: dict, text_col: str = "text", score_col:
 
 
 def train(docs: DataFrame, labels: DataFrame, sample: int = 3000) -> dict:
-    """Learn from up to ``sample`` labelled documents, those whose ids hash lowest."""
+    """Learn from up to ``sample`` labelled documents, those whose ids hash lowest.
+
+    One task fits the machine to their words, so that only the finished model reaches the driver.
+    """
     chosen = training_labels(labels, "toxic").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
 
     def distinct_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             yield pd.DataFrame({"doc_id": b["doc_id"], "words": [" ".join(sorted(words_of(t))) for t in b["text"]], "label": b["label"]})
 
-    rows = docs.select("doc_id", "text").join(chosen, "doc_id").mapInPandas(
-        distinct_words, "doc_id long, words string, label double").toPandas().sort_values(["doc_id", "words"])
-    return fit([set(map(sys.intern, w.split())) for w in rows["words"]], rows["label"].to_numpy())
+    def fitted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        if found := list(batches):
+            rows = pd.concat(found).sort_values(["doc_id", "words"])
+            model = fit([set(map(sys.intern, w.split())) for w in rows["words"]], rows["label"].to_numpy())
+            yield pd.DataFrame([model | {"weights": model["weights"].tobytes()}])
+
+    words = docs.select("doc_id", "text").join(chosen, "doc_id").mapInPandas(distinct_words, "doc_id long, words string, label double")
+    model = words.repartition(1).mapInPandas(fitted, "weights binary, bias double, slope double, offset double").first()
+    return model.asDict() | {"weights": np.frombuffer(model["weights"], np.float32)} if model else fit([], np.empty(0))
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
