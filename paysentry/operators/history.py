@@ -41,7 +41,7 @@ HISTORY_COLUMNS = ["txn_velocity_1h", "prev_lat", "prev_lon", "minutes_since_pre
 ORDER_KEYS = ["_t", "_tid", "amount", "latitude", "longitude"]
 SLICE = ["account_id", "_slice"]
 SAMPLED = 64  # rows looked at for each slice
-ROWS_PER_TASK = 250_000  # that one task sorts, about; also the default size of a slice
+ROWS_PER_TASK = 50_000  # that one task sorts, about; also the default size of a slice
 
 
 def row_order() -> list[Column]:
@@ -88,8 +88,9 @@ def _with_slices(rows: DataFrame, cuts: DataFrame) -> DataFrame:
     sliced = rows.join(cuts, "account_id", "left").withColumn(
         "_slice", F.when(F.col("cuts").isNull(), -1).otherwise(place)).drop("cuts")
     tasks = rows.count() // ROWS_PER_TASK
-    few = tasks <= rows.sparkSession.sparkContext.defaultParallelism
-    return sliced.repartition(*SLICE) if few else sliced.repartition(tasks, *SLICE)
+    # Without a number, Spark may put all rows into one task, as it goes by their compressed size.
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return sliced.repartition(max(tasks, cores), *SLICE) if tasks else sliced.repartition(*SLICE)
 
 
 def continues(t: Column, before: Column) -> Column:

@@ -72,10 +72,21 @@ def test_a_burst_is_cut_into_even_slices(spark):
     assert last.txn_velocity_1h == 5000 and last.last_txn_ts == got[-1].received_at
 
 
-def test_history_tasks_follow_the_rows(spark, monkeypatch):
-    monkeypatch.setattr("paysentry.operators.history.ROWS_PER_TASK", 100)
-    tx = spark.range(3000).selectExpr(
+def steady(spark, n):
+    return spark.range(n).selectExpr(
         "cast(id as string) as transaction_id", "cast(id % 700 as string) as account_id", "1.0D as amount", "1.0D as latitude",
         "2.0D as longitude", "timestamp_seconds(id) as received_at")
+
+
+def test_history_tasks_follow_the_rows(spark, monkeypatch):
+    monkeypatch.setattr("paysentry.operators.history.ROWS_PER_TASK", 100)
+    tx = steady(spark, 3000)
     rows = _with_slices(_prepare(tx, "received_at"), cut_points(tx))
     assert rows.rdd.getNumPartitions() == 30
+
+
+@pytest.mark.parametrize("n", [190_000, 1_000_000])
+def test_history_tasks_stay_small(spark, n):
+    tx = steady(spark, n)
+    rows = _with_slices(_prepare(tx, "received_at"), cut_points(tx))
+    assert max(r["count"] for r in rows.groupBy(F.spark_partition_id().alias("task")).count().collect()) < 100_000
