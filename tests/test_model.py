@@ -76,6 +76,19 @@ def test_explanations_sum_to_the_margin(spark, small_bundle, scratch_dir):
     assert len(joined) == rows.count()
 
 
+def test_probability_follows_from_the_explanation(spark, small_bundle, scratch_dir):
+    rows, bundle = small_bundle
+    trees, depth = treeshap.trees_from_model(bundle.model, spark, scratch=scratch_dir)
+    scaled = ml.apply_scaler(rows, bundle.scaler).withColumn("asked", F.when(F.col("label") == 1, True))
+    explained = treeshap.explain(scaled, trees, depth, FEATURES, ["row_id", "label"], mask_col="asked", spread=False).withColumn(
+        "p", treeshap.probability(F.col("base_value"), F.col("shap")))
+    predicted = ml.predict(rows, bundle.model, bundle.scaler).select("row_id", "probability")
+    got = explained.join(predicted, "row_id").agg(
+        F.max(F.abs(F.col("p") - F.col("probability"))).alias("off"), F.count("p").alias("explained"),
+        F.count_if(F.col("label") == 1).alias("asked"), F.count(F.lit(1)).alias("rows")).first()
+    assert got.off < 1e-9 and got.explained == got.asked > 0 and got.rows == rows.count()
+
+
 def test_top_factors_rank_by_absolute_value_then_feature_order(spark):
     values = [0.5, -0.7, 0.5, 0.0, 0.1, 0.0, 0.0, 0.0, 0.0, 0.0, -0.5]
     df = spark.createDataFrame([(values,)], "v array<double>")
