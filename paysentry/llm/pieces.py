@@ -122,20 +122,32 @@ class PieceTable:
         return text[1:] if text.startswith(" ") else text
 
 
+def in_chunks(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    return (b.iloc[i:i + CHUNK] for b in batches for i in range(0, len(b), CHUNK))
+
+
+def with_ids(chunks: Iterable[pd.DataFrame], table: PieceTable, text_col: str) -> Iterator[pd.DataFrame]:
+    for b in chunks:
+        units = [UNITS.findall(" " + text.replace(SPACE, " ")) if text else [] for text in b[text_col]]
+        if len(table.known) > CACHED:
+            table.known.clear()
+            table.apart.clear()
+        for unit, ids in table.encode_words(set().union(*units).difference(table.known)):
+            table.known[unit] = np.array(ids, np.int32).tobytes()
+        yield b.assign(ids=[np.frombuffer(b"".join(map(table.known.__getitem__, u)), np.int32) for u in units])
+
+
+def with_decoded(chunks: Iterable[pd.DataFrame], table: PieceTable) -> Iterator[pd.DataFrame]:
+    for b in chunks:
+        yield b.assign(decoded=["" if i is None else table.decode(i.tolist()) for i in b["ids"]])
+
+
 def encode(docs: DataFrame, table: PieceTable, text_col: str = "text") -> DataFrame:
     """``docs`` with ``ids``, the token ids of the text; none for null and empty texts."""
     shared = docs.sparkSession.sparkContext.broadcast(table)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        table = shared.value
-        for b in (b.iloc[i:i + CHUNK] for b in batches for i in range(0, len(b), CHUNK)):
-            units = [UNITS.findall(" " + text.replace(SPACE, " ")) if text else [] for text in b[text_col]]
-            if len(table.known) > CACHED:
-                table.known.clear()
-                table.apart.clear()
-            for unit, ids in table.encode_words(set().union(*units).difference(table.known)):
-                table.known[unit] = np.array(ids, np.int32).tobytes()
-            yield b.assign(ids=[np.frombuffer(b"".join(map(table.known.__getitem__, u)), np.int32) for u in units])
+        yield from with_ids(in_chunks(batches), shared.value, text_col)
     return docs.mapInPandas(run, docs.select("*", F.array(F.lit(0)).alias("ids")).schema)
 
 
@@ -144,16 +156,24 @@ def decode(docs: DataFrame, table: PieceTable) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(table)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in (b.iloc[i:i + CHUNK] for b in batches for i in range(0, len(b), CHUNK)):
-            yield b.assign(decoded=["" if i is None else shared.value.decode(i.tolist()) for i in b["ids"]])
+        yield from with_decoded(in_chunks(batches), shared.value)
     return docs.mapInPandas(run, docs.select("*", F.lit("").alias("decoded")).schema)
 
 
 def tokenised(docs: DataFrame, table: PieceTable) -> DataFrame:
-    """doc_id, ``ids``, their number, and whether they decode to the text again."""
-    # Ids travel through Python as text, so that none is rounded.
-    both = decode(encode(docs.select(F.col("doc_id").cast("string"), "text"), table), table)
-    return both.select(F.col("doc_id").cast(docs.schema["doc_id"].dataType).alias("doc_id"), "ids", F.size("ids").alias("n_tokens"), (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("restored"))
+    """doc_id, ``ids``, their number, and whether they decode to the text again.
+
+    Texts are encoded and decoded in one pass, so that a task needs one Python
+    worker with one piece table, and texts don't travel back from it.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(table)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in with_decoded(with_ids(in_chunks(batches), shared.value, "text"), shared.value):
+            yield b[["doc_id", "ids"]].assign(restored=b["decoded"] == b["text"].fillna(""))
+    # Document ids travel through Python as text, so that none is rounded.
+    both = docs.select(F.col("doc_id").cast("string"), "text").mapInPandas(run, "doc_id string, ids array<int>, restored boolean")
+    return both.select(F.col("doc_id").cast(docs.schema["doc_id"].dataType).alias("doc_id"), "ids", F.size("ids").alias("n_tokens"), "restored")
 
 
 def default_table(model: str | None = None) -> PieceTable:
