@@ -27,7 +27,7 @@ summaries, so only their rows are read for them.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paysentry.functions.geo import haversine_km
@@ -42,6 +42,7 @@ ORDER_KEYS = ["_t", "_tid", "amount", "latitude", "longitude"]
 SLICE = ["account_id", "_slice"]
 SAMPLED = 64  # rows looked at for each slice
 ROWS_PER_TASK = 50_000  # that one task sorts, about; also the default size of a slice
+MOST_PER_TASK = 500_000  # the same for tables so large that more tasks would cost the writing side memory
 
 
 def row_order() -> list[Column]:
@@ -76,18 +77,26 @@ def cut_points(tx: DataFrame, time_col: str = "received_at", rows_per_slice: int
     return tx.sparkSession.read.parquet(path)
 
 
-def _with_slices(rows: DataFrame, cuts: DataFrame) -> DataFrame:
-    """``rows`` dealt by account and ``_slice``: how many cuts lie before a row, or -1 in accounts without cuts.
+def _tasks_for(spark: SparkSession, rows: int) -> int:
+    """How many tasks sort ``rows`` rows; 0 when one could.
 
-    The number of tasks follows the number of rows, so that a larger table
-    doesn't take more memory in each task.
+    The number follows the rows, so that a larger table doesn't take more memory
+    in each task.  But up to a certain number of partitions Spark writes shuffled
+    rows straight to files, and beyond it each writing task first collects all
+    that it has read.  So that number is passed only when tasks would get too large.
     """
+    straight = int(spark.conf.get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+    return max(min(rows // ROWS_PER_TASK, straight), rows // MOST_PER_TASK)
+
+
+def _with_slices(rows: DataFrame, cuts: DataFrame) -> DataFrame:
+    """``rows`` dealt by account and ``_slice``: how many cuts lie before a row, or -1 in accounts without cuts."""
     steps = F.array(*(F.lit(1 << i) for i in reversed(range(24))))  # binary search
     passed = lambda at: (at <= F.size("cuts")) & (F.get("cuts", at - 1) <= F.struct(*ORDER_KEYS))
     place = F.aggregate(steps, F.lit(0), lambda at, step: F.when(passed(at + step), at + step).otherwise(at))
     sliced = rows.join(cuts, "account_id", "left").withColumn(
         "_slice", F.when(F.col("cuts").isNull(), -1).otherwise(place)).drop("cuts")
-    tasks = rows.count() // ROWS_PER_TASK
+    tasks = _tasks_for(rows.sparkSession, rows.count())
     # Without a number, Spark may put all rows into one task, as it goes by their compressed size.
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return sliced.repartition(max(tasks, cores), *SLICE) if tasks else sliced.repartition(*SLICE)

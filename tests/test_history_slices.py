@@ -85,6 +85,14 @@ def test_history_tasks_follow_the_rows(spark, monkeypatch):
     assert rows.rdd.getNumPartitions() == 30
 
 
+def test_history_rows_go_straight_to_files(spark, monkeypatch):
+    """With more than 200 partitions, each writing task would first collect all that it has read."""
+    monkeypatch.setattr("paysentry.operators.history.ROWS_PER_TASK", 10)
+    tx = steady(spark, 3000)
+    rows = _with_slices(_prepare(tx, "received_at"), cut_points(tx))
+    assert rows.rdd.getNumPartitions() == 200
+
+
 @pytest.mark.parametrize("n", [190_000, 1_000_000])
 def test_history_tasks_stay_small(spark, n):
     tx = steady(spark, n)
