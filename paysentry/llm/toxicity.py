@@ -37,6 +37,7 @@ SPACED = re.compile(r"(?<!\S)\S(?: \S){2,}(?!\S)")  # i d i o t
 COST = 2.0  # of a training word on the wrong side
 CACHED_WORDS = 500_000
 BLOCK = 20_000  # words worked on at a time, fewer for several functions at once
+TEXTS = 500  # whose words are held at a time
 
 
 def letters_of(word: str) -> list[int]:
@@ -164,6 +165,22 @@ def words_of(text: str | None) -> set[str]:
     return {*text.split(), *(m.replace(" ", "") for m in SPACED.findall(text))}
 
 
+def worst_margins(texts: pd.Series, weights: np.ndarray, known: dict[str, float]) -> np.ndarray:
+    """Margin of each text's most toxic word; ``known`` keeps the margins of words seen before.
+
+    Word sets take many times the memory of their texts, so only those of a few texts are held at once.
+    """
+    worst = np.empty(len(texts))
+    for i in range(0, len(texts), TEXTS):
+        words = [words_of(t) for t in texts.iloc[i:i + TEXTS]]
+        new = list(set().union(*words) - known.keys())
+        known.update(zip(new, word_margins(new, weights).tolist()))
+        worst[i:i + TEXTS] = [max(map(known.__getitem__, w), default=-9.0) for w in words]
+        if len(known) > CACHED_WORDS:
+            known.clear()
+    return worst
+
+
 def score_texts(docs: DataFrame, model: dict, text_col: str = "text", score_col: str = "score") -> DataFrame:
     """``docs`` with a score between 0 and 1 for each row, in ``score_col``; null and empty texts have no insults.
 
@@ -174,13 +191,8 @@ def score_texts(docs: DataFrame, model: dict, text_col: str = "text", score_col:
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         m, known = shared.value, {}
         for batch in batches:
-            texts = [words_of(t) for t in batch]
-            new = list(set().union(*texts) - known.keys())
-            known.update(zip(new, word_margins(new, m["weights"])))
-            worst = np.array([max(map(known.__getitem__, t), default=-9.0) for t in texts])
+            worst = worst_margins(batch, m["weights"], known)
             yield pd.Series(1 / (1 + np.exp(-(m["slope"] * np.clip(worst + m["bias"], -3, 3) + m["offset"]))))
-            if len(known) > CACHED_WORDS:
-                known.clear()
 
     return docs.withColumn(score_col, F.pandas_udf(score, "double")(text_col))
 
